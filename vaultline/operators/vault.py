@@ -216,7 +216,8 @@ def all_tables(model: VaultModel) -> list[str]:
 
 def build_vault(changes: Mapping[str, DataFrame], model: VaultModel, existing: Mapping[str, DataFrame] | None = None,
                 loaded_at: dt.datetime | None = None, only: Iterable[str] | None = None,
-                by: str = "type", bucket_size: int = DEFAULT_BUCKET_SIZE) -> dict[str, DataFrame]:
+                by: str = "type", bucket_size: int = DEFAULT_BUCKET_SIZE,
+                content_unique: bool = False) -> dict[str, DataFrame]:
     """New rows for each vault table from per-topic change sets (lazy DataFrames, one plan per table)."""
     existing = existing or {}
     wanted = set(only) if only is not None else set(all_tables(model))
@@ -235,5 +236,5 @@ def build_vault(changes: Mapping[str, DataFrame], model: VaultModel, existing: M
         sat = table.satellite
         if sat.name in wanted and table.topic in changes:
             out[sat.name] = load_satellite(changes[table.topic], model, table, existing.get(sat.name),
-                                           loaded_at, by=by, bucket_size=bucket_size)
+                                           loaded_at, content_unique, by, bucket_size)
     return out

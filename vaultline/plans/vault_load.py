@@ -62,7 +62,8 @@ def tables_for(model: VaultModel, names: Iterable[str]) -> set[str]:
 
 def build_from_feed(raw: DataFrame, model: VaultModel, only: Iterable[str] | None = None,
                     loaded_at: dt.datetime | None = None, by: str = "type",
-                    bucket_size: int = DEFAULT_BUCKET_SIZE) -> dict[str, DataFrame]:
+                    bucket_size: int = DEFAULT_BUCKET_SIZE, topics: Iterable[str] | None = None,
+                    content_unique: bool = False) -> dict[str, DataFrame]:
     """The vault of a whole feed loaded into an empty vault, as lazy DataFrames (nothing written).
 
     The staged, routed images of each needed topic are persisted because each feeds
@@ -70,8 +71,11 @@ def build_from_feed(raw: DataFrame, model: VaultModel, only: Iterable[str] | Non
     """
     names = list(only) if only is not None else all_tables(model)
     staged = stage_new(raw, None, loaded_at).persist(StorageLevel.MEMORY_AND_DISK)
-    changes = change_sets(staged, model, sorted(tables_for(model, names)))
-    return build_vault(changes, model, None, loaded_at, names, by, bucket_size)
+    needed = tables_for(model, names)
+    if topics is not None:
+        needed &= set(topics)
+    changes = change_sets(staged, model, sorted(needed))
+    return build_vault(changes, model, None, loaded_at, names, by, bucket_size, content_unique)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
