@@ -89,3 +89,18 @@ def register_sql_functions(spark: SparkSession, source_codes: Iterable[str]) ->
     codes = ", ".join("'" + c.replace("'", "''") + "'" for c in source_codes)
     spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION get_source_id(code STRING) RETURNS BIGINT RETURN "
               f"CASE WHEN code IN ({codes}) THEN hash_key(code) END")
+
+
+# DuckDB statement of the user and e-mail hash keys over ``app_users``: the first 16 hex
+# digits of the MD5 read as an unsigned 64-bit number, minus 2^64 when the top bit is set.
+USER_HASH_KEYS_SQL = """
+WITH h AS (
+  SELECT user_id,
+         CAST(('0x' || substr(md5(user_external_id), 1, 16)) AS UBIGINT)::HUGEINT AS u1,
+         CAST(('0x' || substr(md5(email), 1, 16)) AS UBIGINT)::HUGEINT AS u2
+  FROM app_users)
+SELECT user_id,
+       CAST(CASE WHEN u1 >= 9223372036854775808 THEN u1 - 18446744073709551616 ELSE u1 END AS BIGINT) AS user_hk,
+       CAST(CASE WHEN u2 >= 9223372036854775808 THEN u2 - 18446744073709551616 ELSE u2 END AS BIGINT) AS email_hk
+FROM h
+"""

@@ -73,3 +73,11 @@ def archive_daily_counts(archive: DataFrame) -> DataFrame:
     return archive.groupBy("event_date", "source_db", "event_type").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("topic", "partition", "offset").alias("distinct_records"))
+
+
+# DuckDB statement of the offsets consumed per topic partition of ``change_feed``.
+OFFSET_HIGH_WATER_SQL = """
+SELECT topic, "partition", max("offset") AS max_offset, max("offset") + 1 AS next_offset,
+       CAST(count(DISTINCT "offset") AS BIGINT) AS records
+FROM change_feed GROUP BY topic, "partition"
+"""

@@ -153,3 +153,53 @@ def report_preview(report: DataFrame, order: str = "cohort_month", n: int = 5) -
 def stamp_loaded_at(df: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
     ts = F.lit(loaded_at) if loaded_at else F.localtimestamp()
     return df.withColumn("loaded_at", ts.cast("timestamp_ntz"))
+
+
+# DuckDB statement of the cohort report over ``shop_orders``; percentages and the
+# per-customer average round half away from zero in integer arithmetic.
+COHORT_REPORT_SQL = """
+WITH o AS (
+  SELECT user_external_id AS u, order_date AS d, total_amount AS a FROM shop_orders
+  WHERE user_external_id IS NOT NULL AND order_date IS NOT NULL),
+c AS (SELECT u, CAST(date_trunc('month', min(d)) AS DATE) AS cm FROM o GROUP BY u),
+s AS (SELECT cm, count(*) AS n FROM c GROUP BY cm),
+w AS (
+  SELECT c.cm, o.u, o.a, (year(o.d) - year(c.cm)) * 12 + month(o.d) - month(c.cm) AS p
+  FROM o JOIN c USING (u) WHERE o.d < c.cm + INTERVAL 6 MONTH),
+act AS (SELECT cm, p, count(DISTINCT u) AS k FROM w GROUP BY cm, p),
+rev AS (SELECT cm, sum(a) AS r FROM w GROUP BY cm),
+pct AS (
+  SELECT s.cm, p.p,
+         CAST(CAST((20000 * coalesce(act.k, 0) + s.n) // (2 * s.n) AS DECIMAL(12,0)) * 0.01 AS DECIMAL(10,2)) AS v
+  FROM s CROSS JOIN (SELECT unnest(range(6)) AS p) p LEFT JOIN act ON act.cm = s.cm AND act.p = p.p)
+SELECT s.cm AS cohort_month, CAST(s.n AS BIGINT) AS cohort_size,
+  max(CASE WHEN pct.p = 0 THEN pct.v END) AS period_0_pct,
+  max(CASE WHEN pct.p = 1 THEN pct.v END) AS period_1_pct,
+  max(CASE WHEN pct.p = 2 THEN pct.v END) AS period_2_pct,
+  max(CASE WHEN pct.p = 3 THEN pct.v END) AS period_3_pct,
+  max(CASE WHEN pct.p = 4 THEN pct.v END) AS period_4_pct,
+  max(CASE WHEN pct.p = 5 THEN pct.v END) AS period_5_pct,
+  CAST(rev.r AS DECIMAL(38,2)) AS total_cohort_revenue,
+  CAST(CAST((2 * CAST(rev.r * 100 AS HUGEINT) + s.n) // (2 * s.n) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(38,2))
+    AS avg_revenue_per_customer
+FROM s JOIN pct ON pct.cm = s.cm LEFT JOIN rev ON rev.cm = s.cm
+GROUP BY s.cm, s.n, rev.r
+ORDER BY cohort_month
+"""
+
+# DuckDB statement of each user's cohort assignment over ``shop_orders``.
+COHORT_ASSIGN_SQL = """
+SELECT user_external_id, min(order_date) AS first_order_at,
+       CAST(date_trunc('month', min(order_date)) AS DATE) AS cohort_month,
+       CAST(year(min(order_date)) AS INTEGER) AS cohort_year, CAST(month(min(order_date)) AS INTEGER) AS cohort_month_num
+FROM shop_orders WHERE user_external_id IS NOT NULL AND order_date IS NOT NULL
+GROUP BY user_external_id
+"""
+
+# DuckDB statement of the cohort sizes over ``shop_orders``.
+COHORT_SIZES_SQL = """
+SELECT cohort_month, CAST(count(*) AS BIGINT) AS cohort_size FROM (
+  SELECT user_external_id, CAST(date_trunc('month', min(order_date)) AS DATE) AS cohort_month
+  FROM shop_orders WHERE user_external_id IS NOT NULL AND order_date IS NOT NULL GROUP BY user_external_id)
+GROUP BY cohort_month
+"""

@@ -150,3 +150,31 @@ def delivery_mart(lines: DataFrame, loaded_at: dt.datetime | None = None) -> Dat
     return rolled.select("shipment_date", rank.cast("int").alias("warehouse_id"), "warehouse_name", "order_count",
                          "total_shipment_qty", "avg_processing_time_min", "delayed_orders_count",
                          "unique_customers_count", ts.cast("timestamp_ntz").alias("loaded_at"))
+
+
+# DuckDB statement of the delay flag of every shipment for business date 2025-11-29.
+DELAYED_FLAG_SQL = """
+SELECT shipment_id,
+  CASE WHEN actual_delivery_date IS NOT NULL AND estimated_delivery_date IS NOT NULL
+            AND CAST(actual_delivery_date AS DATE) > CAST(estimated_delivery_date AS DATE) THEN 1
+       WHEN actual_delivery_date IS NULL AND estimated_delivery_date IS NOT NULL
+            AND CAST(estimated_delivery_date AS DATE) < DATE '2025-11-29'
+            AND status IN ('failed_delivery', 'cancelled') THEN 1
+       ELSE 0 END AS delayed
+FROM shipments
+"""
+
+# DuckDB statement of the minutes from order placement to dispatch of every shipment.
+PROCESSING_MINUTES_SQL = """
+SELECT s.shipment_id,
+       CAST(date_diff('microsecond', o.order_date, s.dispatched_date) AS DOUBLE) / 60000000.0 AS processing_minutes
+FROM shipments s LEFT JOIN shop_orders o ON o.order_external_id = s.order_external_id
+"""
+
+# DuckDB statement of the dense rank of each shipment's origin warehouse code.
+WAREHOUSE_RANK_SQL = """
+SELECT shipment_id, origin_warehouse_code,
+       CAST(dense_rank() OVER (ORDER BY origin_warehouse_code COLLATE "binary" NULLS LAST) AS INTEGER)
+         AS warehouse_rank
+FROM shipments
+"""
