@@ -29,6 +29,8 @@ def drop_repeats(changes: DataFrame, keys: Sequence[str], order: str, fingerprin
                  prior: DataFrame | None = None, bucket_size: int = DEFAULT_BUCKET_SIZE) -> DataFrame:
     """Keep each change whose fingerprint differs from the previous change of its key.
 
+    The output keeps the bucket column ``_b`` for :func:`number_versions`.
+
     The previous change of a key's first change in this batch is its stored latest
     version (``prior``: ``keys`` + ``prior_fingerprint``), if any.  Rows with a NULL
     fingerprint are never equal to anything.
@@ -50,7 +52,8 @@ def drop_repeats(changes: DataFrame, keys: Sequence[str], order: str, fingerprin
     df = df.join(summary, [*keys, "_b"], "left")
     prev = F.when(F.col("_lag").isNotNull(), F.col("_lag")).otherwise(F.col("_carry"))
     keep = prev.isNull() | ~F.col(fingerprint).eqNullSafe(prev) | F.col(fingerprint).isNull()
-    return df.where(keep).drop("_lag", "_carry", "_b")
+    # The bucket column stays, so a following number_versions reuses this partitioning.
+    return df.where(keep).drop("_lag", "_carry")
 
 
 def number_versions(kept: DataFrame, keys: Sequence[str], order: str, ts: str,
@@ -63,7 +66,7 @@ def number_versions(kept: DataFrame, keys: Sequence[str], order: str, ts: str,
     ``prior`` holds per key ``prior_version_no`` and ``prior_effective_from``.
     """
     keys = list(keys)
-    df = kept.withColumn("_b", _bucket(order, bucket_size))
+    df = kept if "_b" in kept.columns else kept.withColumn("_b", _bucket(order, bucket_size))
     w = Window.partitionBy(*keys, "_b").orderBy(order)
     w_run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     df = df.withColumn("_n", F.row_number().over(w)).withColumn("_mx", F.max(ts).over(w_run))

@@ -178,7 +178,7 @@ def load_satellite(changes: DataFrame, model: VaultModel, table: SourceTable, ex
     prior = _prior(existing, sat, parent)
     if content_unique:
         history = existing.select(*keys, "hash_diff") if existing is not None else None
-        kept = first_occurrences(sat, keys, "offset", "hash_diff", history)
+        kept = first_occurrences(sat, keys, "offset", "hash_diff", history).drop("_b")
     else:
         kept = drop_repeats(sat, keys, "offset", "hash_diff", prior, bucket_size)
     versions = number_versions(kept, keys, "offset", "change_ts", prior, bucket_size)
