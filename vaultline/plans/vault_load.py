@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -117,10 +118,11 @@ def write_slice(df: DataFrame, target: str, name: str, batch_id: int) -> None:
 
 def load_batch(spark: SparkSession, raw: DataFrame, model: VaultModel, target: str, batch_id: int,
                loaded_at: dt.datetime | None = None, by: str = "type",
-               bucket_size: int = DEFAULT_BUCKET_SIZE) -> dict[str, int]:
+               bucket_size: int = DEFAULT_BUCKET_SIZE, parallel_writes: int = 8) -> list[str]:
     """Stage one batch of raw records and load its new records into every vault table.
 
-    Returns the number of rows each table received in this batch.
+    Every table's slice for ``batch_id`` is overwritten, so rerunning a failed batch
+    replaces its partial output.  Returns the names of the tables written.
     """
     staged_before = read_table(spark, target, STAGING, batch_id)
     new = stage_new(raw, staged_before, loaded_at)
@@ -131,13 +133,18 @@ def load_batch(spark: SparkSession, raw: DataFrame, model: VaultModel, target: s
     changes = change_sets(staged, model, cached=cached)
     try:
         tables = build_vault(changes, model, prior, loaded_at, None, by, bucket_size)
-        written = {}
-        for name, df in tables.items():
+
+        def write(item: tuple[str, DataFrame]) -> str:
+            name, df = item
             if name.startswith("sat_"):
                 df = df.drop("effective_to", "is_current")
             write_slice(df, target, name, batch_id)
-            written[name] = spark.read.parquet(f"{target}/{name}/batch_id={batch_id}").count()
-        return written
+            return name
+
+        # The tables are independent jobs over the same cached change sets; submitting
+        # them together keeps the cluster busy instead of running 26 small jobs in turn.
+        with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+            return list(pool.map(write, tables.items()))
     finally:
         for df in cached:
             df.unpersist()
