@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,9 @@ from vaultline.operators import audits as A
 from vaultline.plans import marts as MT
 from vaultline.plans.sinks import mart_date_replace as replace_date
 from vaultline.plans.sinks import mart_date_slices, mart_full_refresh
-from vaultline.session import scratch_path
+from vaultline.session import materialize, scratch_path
+
+LOG = logging.getLogger(__name__)
 
 PURCHASE_TABLES = ["link_order_product", "hub_order", "hub_product", "sat_order_details", "sat_order_item_details",
                    "sat_product_details"]
@@ -53,12 +56,16 @@ def refresh_checked(mart: DataFrame, target: str) -> tuple[bool, DataFrame, Data
 
     Returns whether it was written, and the duplicate and NULL reports.
     """
-    mart = mart.persist()
+    mart = materialize(mart)
     dups = A.duplicate_key_audit(mart, PURCHASE_KEY)
     nulls = A.not_null_audit(mart, PURCHASE_NOT_NULL)
-    ok = dups.limit(1).count() == 0 and nulls.where(F.col("null_rows") > 0).limit(1).count() == 0
+    dup_keys = dups.count()
+    null_columns = [r["column_name"] for r in nulls.where(F.col("null_rows") > 0).collect()]
+    ok = dup_keys == 0 and not null_columns
     if ok:
         mart_full_refresh(mart, target)
+    else:
+        LOG.warning("purchase mart not replaced: %d duplicate keys, NULLs in %s", dup_keys, null_columns)
     return ok, dups, nulls
 
 

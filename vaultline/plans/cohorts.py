@@ -116,16 +116,34 @@ def cohort_revenue(activity: DataFrame, user: str = "user_external_id", amount:
                           ratio_2dp(F.col("total_cohort_revenue"), F.col("customers")))
 
 
+def monthly_activity(orders: DataFrame, user: str = "user_external_id", at: str = "order_date",
+                     amount: str = "total_amount") -> DataFrame:
+    """Orders pre-aggregated to one row per (user, month): revenue, amounts counted, first order time.
+
+    This runs before any join, as a partial aggregation, so a user with millions of
+    orders is reduced map-side to one row per month before the shuffle.
+    """
+    return ordering_users(orders, user, at).groupBy(user, F.trunc(F.to_date(at), "month").alias("order_month")).agg(
+        F.sum(amount).alias("_rev"), F.count(amount).alias("_n"), F.min(at).alias("_first"))
+
+
 def cohort_analysis(orders: DataFrame, periods: int = PERIODS, user: str = "user_external_id",
                     at: str = "order_date", amount: str = "total_amount") -> DataFrame:
     """The cohort report: size, retention per period, six-month revenue and revenue per customer.
 
     Idle and not-yet-reached periods show 0.00.  Revenue covers only the window.
+    The cohort month is a month start, so "within six months of it" is "order month
+    less than six months after it", and the per-(user, month) rows suffice.
     """
-    cohorts = cohort_assign(orders, user, at)
+    monthly = monthly_activity(orders, user, at, amount)
+    cohorts = monthly.groupBy(user).agg(F.min("order_month").alias("cohort_month"))
     sizes = cohort_sizes(cohorts, user)
-    activity = cohort_activity(orders, cohorts, periods, user, at)
-    stats = period_stats(activity, user, amount)
+    window = (monthly.join(cohorts, user)
+              .withColumn("period", months_between_calendar(F.col("order_month"), F.col("cohort_month")).cast("int"))
+              .where(F.col("period") < periods))
+    stats = window.groupBy("cohort_month", "period").agg(
+        F.count(F.lit(1)).alias("active_users"),
+        F.when(F.sum("_n") > 0, F.sum("_rev")).cast("decimal(38,2)").alias("revenue"))
     retention = cohort_retention(sizes, stats, periods)
     wide = cohort_pivot(retention, periods)
     totals = stats.groupBy("cohort_month").agg(F.sum("revenue").alias("_total"))

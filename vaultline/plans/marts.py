@@ -18,6 +18,7 @@ from vaultline.functions.labels import category_label, product_label, supplier_l
 from vaultline.functions.temporal import delayed_flag, processing_minutes
 from vaultline.operators.sequence import global_row_index
 from vaultline.operators.vault import current_versions
+from vaultline.session import materialize
 
 Vault = Mapping[str, DataFrame]
 
@@ -77,7 +78,7 @@ def purchase_rollup(labelled: DataFrame) -> DataFrame:
 
 def purchase_mart(lines: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
     """The purchase mart rows: rollup plus dense product ids (over lines) and supplier ids (over output rows)."""
-    rolled = purchase_rollup(fallback_labels(lines))
+    rolled = materialize(purchase_rollup(fallback_labels(lines)))
     with_product = dense_surrogate_id(rolled, "product_sku", "product_id")
     with_supplier = dense_surrogate_id(with_product, "supplier_name", "supplier_id")
     ts = F.lit(loaded_at) if loaded_at else F.localtimestamp()

@@ -61,3 +61,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder for a job's own tables."""
     return f"{checkpoint_root(spark)}/vaultline/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Cut lineage: write ``df`` to the shared checkpoint folder and read it back.
+
+    Used where a result feeds several branches (for example a rollup ranked twice),
+    so each branch reads stored rows instead of recomputing the whole plan, and a lost
+    executor does not force recomputation from the source.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
