@@ -36,19 +36,17 @@ def drop_repeats(changes: DataFrame, keys: Sequence[str], order: str, fingerprin
     fingerprint are never equal to anything.
     """
     keys = list(keys)
-    df = changes.withColumn("_b", _bucket(order, bucket_size))
     w = Window.partitionBy(*keys, "_b").orderBy(order)
+    df = changes.withColumn("_b", _bucket(order, bucket_size))
     df = df.withColumn("_lag", F.lag(fingerprint).over(w))
-    summary = df.groupBy(*keys, "_b").agg(F.max_by(fingerprint, order).alias("_last"))
     wk = Window.partitionBy(*keys).orderBy("_b")
-    summary = summary.withColumn("_carry", F.lag("_last").over(wk)).drop("_last")
-    if prior is not None:
-        first_bucket = F.row_number().over(wk) == 1
-        summary = (summary.withColumn("_first", first_bucket)
-                   .join(prior.select(*keys, "prior_fingerprint"), keys, "left")
-                   .withColumn("_carry", F.when(F.col("_first"), F.col("prior_fingerprint"))
-                               .otherwise(F.col("_carry")))
-                   .drop("_first", "prior_fingerprint"))
+    summary = df.groupBy(*keys, "_b").agg(F.max_by(fingerprint, order).alias("_last"))
+    if prior is None:
+        summary = summary.select(*keys, "_b", F.lag("_last").over(wk).alias("_carry"))
+    else:
+        summary = summary.join(prior.select(*keys, "prior_fingerprint"), keys, "left").select(
+            *keys, "_b", F.when(F.row_number().over(wk) == 1, F.col("prior_fingerprint"))
+            .otherwise(F.lag("_last").over(wk)).alias("_carry"))
     df = df.join(summary, [*keys, "_b"], "left")
     prev = F.when(F.col("_lag").isNotNull(), F.col("_lag")).otherwise(F.col("_carry"))
     keep = prev.isNull() | ~F.col(fingerprint).eqNullSafe(prev) | F.col(fingerprint).isNull()
@@ -69,30 +67,26 @@ def number_versions(kept: DataFrame, keys: Sequence[str], order: str, ts: str,
     df = kept if "_b" in kept.columns else kept.withColumn("_b", _bucket(order, bucket_size))
     w = Window.partitionBy(*keys, "_b").orderBy(order)
     w_run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    df = df.withColumn("_n", F.row_number().over(w)).withColumn("_mx", F.max(ts).over(w_run))
+    df = df.withColumns({"_n": F.row_number().over(w), "_mx": F.max(ts).over(w_run)})
     summary = df.groupBy(*keys, "_b").agg(
         F.count(F.lit(1)).alias("_cnt"), F.max(ts).alias("_bmx"), F.min_by(ts, order).alias("_bfirst"))
     wk = Window.partitionBy(*keys).orderBy("_b")
     before = wk.rowsBetween(Window.unboundedPreceding, -1)
-    summary = (summary
-               .withColumn("_carry_n", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-               .withColumn("_carry_mx", F.max("_bmx").over(before)))
+    carry_n = F.coalesce(F.sum("_cnt").over(before), F.lit(0))
+    carry_mx = F.max("_bmx").over(before)
     if prior is not None:
-        summary = (summary.join(prior.select(*keys, "prior_version_no", "prior_effective_from"), keys, "left")
-                   .withColumn("_carry_n", F.col("_carry_n") + F.coalesce(F.col("prior_version_no"), F.lit(0)))
-                   .withColumn("_carry_mx", F.greatest(F.col("_carry_mx"), F.col("prior_effective_from")))
-                   .drop("prior_version_no", "prior_effective_from"))
-    summary = (summary
-               .withColumn("_first_from", F.greatest(F.col("_bfirst"), F.col("_carry_mx")))
-               .withColumn("_next_from", F.lead("_first_from").over(wk))
-               .drop("_cnt", "_bmx", "_bfirst", "_first_from"))
-    df = df.join(summary, [*keys, "_b"], "left")
-    df = (df.withColumn("version_no", (F.col("_carry_n") + F.col("_n")).cast("int"))
-          .withColumn("effective_from", F.greatest(F.col("_mx"), F.col("_carry_mx"))))
-    nxt = F.lead("effective_from").over(w)
-    df = df.withColumn("effective_to", F.coalesce(nxt, F.col("_next_from")))
-    df = df.withColumn("is_current", F.col("effective_to").isNull())
-    return df.drop("_b", "_n", "_mx", "_carry_n", "_carry_mx", "_next_from")
+        summary = summary.join(prior.select(*keys, "prior_version_no", "prior_effective_from"), keys, "left")
+        carry_n = carry_n + F.coalesce(F.col("prior_version_no"), F.lit(0))
+        carry_mx = F.greatest(carry_mx, F.col("prior_effective_from"))
+    summary = summary.select(*keys, "_b", "_bfirst", carry_n.alias("_carry_n"), carry_mx.alias("_carry_mx"))
+    summary = summary.select(*keys, "_b", "_carry_n", "_carry_mx", F.lead(
+        F.greatest(F.col("_bfirst"), F.col("_carry_mx"))).over(wk).alias("_next_from"))
+    df = df.join(summary, [*keys, "_b"], "left").withColumns({
+        "version_no": (F.col("_carry_n") + F.col("_n")).cast("int"),
+        "effective_from": F.greatest(F.col("_mx"), F.col("_carry_mx"))})
+    df = df.withColumn("effective_to", F.coalesce(F.lead("effective_from").over(w), F.col("_next_from")))
+    return df.withColumn("is_current", F.col("effective_to").isNull()).drop(
+        "_b", "_n", "_mx", "_carry_n", "_carry_mx", "_next_from")
 
 
 def first_occurrences(changes: DataFrame, keys: Sequence[str], order: str, fingerprint: str,
