@@ -27,13 +27,13 @@ def _one(spark, data_dir, table: str, topics: list[str], content_unique: bool =
 
 
 def hub_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _one(spark, data_dir, "hub_order", [ORDERS])
+    return _one(spark, data_dir, "hub_order", [ORDERS]).drop("first_seen")
 
 
 def hub_inferred_members(spark: SparkSession, data_dir: str) -> DataFrame:
     topics = ["user_service.public.users", "user_service.public.user_status_history",
               "user_service.public.user_addresses", ORDERS]
-    return _one(spark, data_dir, "hub_user", topics)
+    return _one(spark, data_dir, "hub_user", topics).drop("first_seen")
 
 
 def link_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,15 +80,28 @@ def load_hub(feed: DataFrame, hub: Hub, existing: DataFrame | None = None,
     combined map-side before the shuffle.
     """
     first = F.struct(*[F.col(c) for c in FIRST_SEEN])
-    rows = feed.groupBy("business_key").agg(F.min_by("source_system_id", first).alias("source_system_id"))
+    rows = feed.groupBy("business_key").agg(F.min_by("source_system_id", first).alias("source_system_id"),
+                                            F.min(first).alias("first_seen"))
     rows = rows.select(hash_key("business_key").alias(hub.id_column),
                        F.col("business_key").alias(hub.business_key.name),
-                       "source_system_id", _load_time(loaded_at).alias("created_at"))
+                       "source_system_id", _load_time(loaded_at).alias("created_at"), "first_seen")
     if existing is not None:
-        rows = rows.join(existing.select(hub.id_column), hub.id_column, "left_anti")
+        # A key already stored is added again only when this batch holds an earlier
+        # record of it (records arrive out of broker-time order); readers keep the earliest.
+        old = existing.select(hub.id_column, F.col("first_seen").alias("_old"))
+        rows = (rows.join(old, hub.id_column, "left")
+                .where(F.col("_old").isNull() | (F.col("first_seen") < F.col("_old"))).drop("_old"))
     return rows
 
 
+def earliest_hub_rows(hub_rows: DataFrame, id_column: str) -> DataFrame:
+    """One row per hub key: the one first seen earliest (a key has at most one row per batch)."""
+    if "first_seen" not in hub_rows.columns:
+        return hub_rows
+    keep = F.min_by(F.struct(*[c for c in hub_rows.columns if c != id_column]), F.col("first_seen"))
+    return hub_rows.groupBy(id_column).agg(keep.alias("_r")).select(id_column, "_r.*")
+
+
 def link_feed(changes: Mapping[str, DataFrame], model: VaultModel, link: Link) -> DataFrame | None:
     """Parent keys of ``link`` from every table that carries it; records missing a parent write no link."""
     parts = []

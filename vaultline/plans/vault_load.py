@@ -22,7 +22,7 @@ from vaultline.model import VaultModel
 from vaultline.operators.images import route, row_images
 from vaultline.operators.sequence import DEFAULT_BUCKET_SIZE
 from vaultline.operators.staging import stage_new
-from vaultline.operators.vault import all_tables, build_vault, table_changes, with_validity
+from vaultline.operators.vault import all_tables, build_vault, earliest_hub_rows, table_changes, with_validity
 
 STAGING = "staging"
 
@@ -104,6 +104,8 @@ def read_vault(spark: SparkSession, target: str, model: VaultModel,
         df = read_table(spark, target, name, before_batch)
         if df is None:
             continue
+        if name.startswith("hub_"):
+            df = earliest_hub_rows(df, model.hub(name).id_column)
         if validity and name.startswith("sat_"):
             table = next(t for t in model.tables if t.satellite.name == name)
             df = with_validity(df, model.parent_id_column(table.parent))
