@@ -126,3 +126,10 @@ def vault_rebuild_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def whole_vault(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return vault(spark, data_dir)
+
+
+def vault_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphaned link and satellite rows of the vault loaded from the whole feed (expected: none)."""
+    from vaultline.operators.audits import vault_orphan_audit as audit
+
+    return audit(vault(spark, data_dir), M)

@@ -81,3 +81,27 @@ SELECT topic, "partition", max("offset") AS max_offset, max("offset") + 1 AS nex
        CAST(count(DISTINCT "offset") AS BIGINT) AS records
 FROM change_feed GROUP BY topic, "partition"
 """
+
+
+def vault_orphan_audit(vault, model) -> DataFrame:
+    """Rows of links and satellites whose parent hub or link row is missing, per relationship.
+
+    A loaded vault has none: every key a record carries reaches its hub, even when the
+    record's other parents are missing.
+    """
+    rels = []
+    for link in model.links:
+        if link.name not in vault:
+            continue
+        for p in link.parents:
+            hub = model.hub(p.hub)
+            if hub.name in vault:
+                rels.append((vault[link.name], link.parent_id_column(p), vault[hub.name], hub.id_column,
+                             f"{link.name}.{link.parent_id_column(p)}->{hub.name}.{hub.id_column}"))
+    for table in model.tables:
+        sat = table.satellite
+        parent_col = model.parent_id_column(table.parent)
+        if sat.name in vault and table.parent in vault:
+            rels.append((vault[sat.name], parent_col, vault[table.parent], parent_col,
+                         f"{sat.name}.{parent_col}->{table.parent}.{parent_col}"))
+    return orphan_key_audit(rels)
