@@ -10,7 +10,8 @@ the next version on read, so an incremental load never rewrites stored rows.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -234,20 +235,36 @@ def build_vault(changes: Mapping[str, DataFrame], model: VaultModel, existing: M
     """New rows for each vault table from per-topic change sets (lazy DataFrames, one plan per table)."""
     existing = existing or {}
     wanted = set(only) if only is not None else set(all_tables(model))
-    out: dict[str, DataFrame] = {}
+    jobs: dict[str, Callable[[], DataFrame | None]] = {}
+
+    def hub_job(hub: Hub) -> Callable[[], DataFrame | None]:
+        def build() -> DataFrame | None:
+            feed = hub_feed(changes, model, hub)
+            return None if feed is None else load_hub(feed, hub, existing.get(hub.name), loaded_at)
+        return build
+
+    def link_job(link: Link) -> Callable[[], DataFrame | None]:
+        def build() -> DataFrame | None:
+            feed = link_feed(changes, model, link)
+            return None if feed is None else load_link(feed, link, existing.get(link.name), loaded_at)
+        return build
+
+    def sat_job(table: SourceTable) -> Callable[[], DataFrame | None]:
+        def build() -> DataFrame | None:
+            return load_satellite(changes[table.topic], model, table, existing.get(table.satellite.name),
+                                  loaded_at, content_unique, by, bucket_size)
+        return build
+
     for hub in model.hubs:
         if hub.name in wanted:
-            feed = hub_feed(changes, model, hub)
-            if feed is not None:
-                out[hub.name] = load_hub(feed, hub, existing.get(hub.name), loaded_at)
+            jobs[hub.name] = hub_job(hub)
     for link in model.links:
         if link.name in wanted:
-            feed = link_feed(changes, model, link)
-            if feed is not None:
-                out[link.name] = load_link(feed, link, existing.get(link.name), loaded_at)
+            jobs[link.name] = link_job(link)
     for table in model.tables:
-        sat = table.satellite
-        if sat.name in wanted and table.topic in changes:
-            out[sat.name] = load_satellite(changes[table.topic], model, table, existing.get(sat.name),
-                                           loaded_at, content_unique, by, bucket_size)
-    return out
+        if table.satellite.name in wanted and table.topic in changes:
+            jobs[table.satellite.name] = sat_job(table)
+    # Each table's plan is independent; building them concurrently overlaps driver-side analysis.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        built = dict(zip(jobs, pool.map(lambda job: job(), jobs.values())))
+    return {name: df for name, df in built.items() if df is not None}

@@ -39,14 +39,17 @@ def change_sets(staged: DataFrame, model: VaultModel, topics: Iterable[str] | No
     images = row_images(route(staged, wanted)).persist(StorageLevel.MEMORY_AND_DISK)
     if cached is not None:
         cached.append(images)
-    out = {}
-    for t in wanted:
-        checked = table_changes(images, model, model.table(t), accepted_only=False)
-        checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
-        if cached is not None:
-            cached.append(checked)
-        out[t] = checked.where("accepted")
-    return out
+
+    def one(topic: str) -> DataFrame:
+        checked = table_changes(images, model, model.table(topic), accepted_only=False)
+        return checked.persist(StorageLevel.MEMORY_AND_DISK)
+
+    # Plans are independent; building them concurrently overlaps the driver-side analysis.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        checked_sets = list(pool.map(one, wanted))
+    if cached is not None:
+        cached.extend(checked_sets)
+    return {t: c.where("accepted") for t, c in zip(wanted, checked_sets)}
 
 
 def tables_for(model: VaultModel, names: Iterable[str]) -> set[str]:
@@ -130,6 +133,10 @@ def load_batch(spark: SparkSession, raw: DataFrame, model: VaultModel, target: s
     new = stage_new(raw, staged_before, loaded_at)
     write_slice(new, target, STAGING, batch_id)
     staged = spark.read.parquet(f"{target}/{STAGING}/batch_id={batch_id}")
+    if staged.limit(1).count() == 0:
+        # Nothing new (a replay): every table would receive no rows.  A retry of this
+        # batch id reads the same earlier staging slices, so it stages nothing either.
+        return []
     prior = read_vault(spark, target, model, batch_id, validity=False)
     cached: list[DataFrame] = []
     changes = change_sets(staged, model, cached=cached)
