@@ -17,12 +17,15 @@ def duck(data_dir, sql, tables):
 
 
 def _norm(v):
-    if v is None or (isinstance(v, float) and v != v) or v is pd.NaT:
+    if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and v != v):
         return None
     if isinstance(v, (dt.date, dt.datetime, pd.Timestamp)):
         return pd.Timestamp(v).isoformat()
+    if isinstance(v, numbers.Integral) and not isinstance(v, bool):
+        return int(v)
     if isinstance(v, (decimal.Decimal, numbers.Number)) and not isinstance(v, bool):
-        return round(float(v), 6)
+        f = round(float(v), 6)
+        return int(f) if f.is_integer() else f
     return str(v)
 
 
@@ -32,9 +35,10 @@ def _rows(df):
 
 
 def same_rows(spark_df, duck_df, key):
-    left = spark_df.toPandas()
-    right = duck_df[list(left.columns)]
-    a, b = _rows(left), _rows(right)
+    cols = spark_df.columns
+    a = sorted((tuple(_norm(v) for v in row) for row in spark_df.collect()),
+               key=lambda t: tuple((x is None, str(x)) for x in t))
+    b = _rows(duck_df[cols].astype(object))
     assert len(a) == len(b)
     for x, y in zip(a, b):
         assert x == y, (x, y)

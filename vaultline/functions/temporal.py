@@ -2,8 +2,9 @@
 
 Change images carry dates as epoch days and timestamps as epoch micro-, milli- or
 seconds, as JSON numbers or digit strings.  The unit is chosen by magnitude.
-All conversions are zone-free: a timestamp is built as ``timestampadd`` on the
-epoch as a ``timestamp_ntz``, so results never depend on the session zone.
+All conversions are zone-free: a timestamp is built with ``timestampadd`` on the
+epoch as a ``timestamp_ntz``, so results never depend on the session zone.  The
+decoders are generated as SQL text, so the JVM builds each one in a single call.
 """
 
 from __future__ import annotations
@@ -16,11 +17,8 @@ from pyspark.sql import functions as F
 _NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
-def _epoch_ntz() -> Column:
-    return F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
-
-
 def is_date_like_name(name: str) -> bool:
+    """The name rule: ends in ``_date``, or contains ``date`` without ``time`` and not ending in ``_at``."""
     n = name.lower()
     return n.endswith("_date") or ("date" in n and "time" not in n and not n.endswith("_at"))
 

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.jobs.common import AS_OF, LOAD_TIME, feed, vault
+from vaultline.operators.audits import vault_orphan_audit as orphan_audit
 from vaultline.operators.sequence import drop_repeats
+from vaultline.operators.staging import stage_new
 from vaultline.operators.vault import current_versions, satellite_changes
 from vaultline.operators.vault import satellite_latest as latest
-from vaultline.plans.archive import archive_as_feed
+from vaultline.plans.archive import archive_as_feed, read_archive
 from vaultline.plans.archive import raw_event_archive as append_archive
 from vaultline.plans.vault_load import build_from_feed, change_sets, load_batch, read_vault, row_counts
 from vaultline.retail import RETAIL_MODEL
@@ -45,7 +47,6 @@ def association_link_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def satellite_change_detect(spark: SparkSession, data_dir: str) -> DataFrame:
-    from vaultline.operators.staging import stage_new
     table = M.table("orders")
     changes = change_sets(stage_new(feed(spark, data_dir), None, LOAD_TIME), M, [ORDERS])[ORDERS]
     sat = satellite_changes(changes, M, table)
@@ -120,16 +121,10 @@ def vault_rebuild_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the feed, then rebuild the vault from the archived records."""
     archive = scratch_path(spark, "archive")
     append_archive(feed(spark, data_dir), archive, LOAD_TIME)
-    rebuilt = build_from_feed(archive_as_feed(spark.read.parquet(archive)), M, loaded_at=LOAD_TIME)
+    rebuilt = build_from_feed(archive_as_feed(read_archive(spark, archive)), M, loaded_at=LOAD_TIME)
     return row_counts(spark, rebuilt, M)
 
 
-def whole_vault(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return vault(spark, data_dir)
-
-
 def vault_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphaned link and satellite rows of the vault loaded from the whole feed (expected: none)."""
-    from vaultline.operators.audits import vault_orphan_audit as audit
-
-    return audit(vault(spark, data_dir), M)
+    return orphan_audit(vault(spark, data_dir), M)

@@ -9,7 +9,6 @@ as ``batch_id < n``.  Tables therefore belong to one sequence of batch ids.
 from __future__ import annotations
 
 import datetime as dt
-import os
 from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -25,6 +24,10 @@ from vaultline.operators.staging import stage_new
 from vaultline.operators.vault import all_tables, build_vault, earliest_hub_rows, table_changes, with_validity
 
 STAGING = "staging"
+# What the vault path reads from staged rows, and keeps of each row image: raw key and
+# value bytes stay in staging and are not cached.
+ROUTED_COLUMNS = ("topic", "partition", "offset", "kafka_ts_ms", "payload_json", "op", "source_ts_ms", "error_msg")
+IMAGE_COLUMNS = ("topic", "partition", "offset", "kafka_ts_ms", "op", "is_deleted", "image_json", "change_ts")
 
 
 def change_sets(staged: DataFrame, model: VaultModel, topics: Iterable[str] | None = None,
@@ -36,7 +39,7 @@ def change_sets(staged: DataFrame, model: VaultModel, topics: Iterable[str] | No
     stored columns instead of having the JSON parsing and type checks inlined into it.
     """
     wanted = list(topics) if topics is not None else list(model.topics())
-    images = row_images(route(staged, wanted)).persist(StorageLevel.MEMORY_AND_DISK)
+    images = row_images(route(staged, wanted)).select(*IMAGE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     if cached is not None:
         cached.append(images)
 
@@ -74,7 +77,7 @@ def build_from_feed(raw: DataFrame, model: VaultModel, only: Iterable[str] | Non
     several tables (a hub, links and a satellite).
     """
     names = list(only) if only is not None else all_tables(model)
-    staged = stage_new(raw, None, loaded_at).persist(StorageLevel.MEMORY_AND_DISK)
+    staged = stage_new(raw, None, loaded_at).select(*ROUTED_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     needed = tables_for(model, names)
     if topics is not None:
         needed &= set(topics)
@@ -170,7 +173,3 @@ def row_counts(spark: SparkSession, vault: Mapping[str, DataFrame], model: Vault
             parts.append(df.groupBy().agg(F.count(F.lit(1)).alias("row_count"))
                          .select(F.lit(name).alias("table_name"), "row_count"))
     return reduce(DataFrame.unionByName, parts)
-
-
-def new_target(base: str) -> str:
-    return os.path.join(base, "vault")
