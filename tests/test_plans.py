@@ -52,3 +52,14 @@ def test_replay_adds_nothing(spark, sf001):
     load_batch(spark, raw, RETAIL_MODEL, target, 1, LOADED)
     again = {k: v.count() for k, v in read_vault(spark, target, RETAIL_MODEL, validity=False).items()}
     assert first == again
+
+
+def test_global_row_index_is_a_permutation(spark):
+    """Many input partitions and adaptive coalescing must not lose or repeat positions."""
+    from vaultline.operators.sequence import global_row_index
+
+    df = spark.range(0, 50000, numPartitions=37).select((F.col("id") * 7919 % 50000).alias("k"))
+    idx = global_row_index(df, ["k"], "i")
+    stats = idx.agg(F.count("*").alias("n"), F.countDistinct("i").alias("d"), F.min("i").alias("lo"),
+                    F.max("i").alias("hi"), F.sum((F.col("i") != F.col("k")).cast("int")).alias("bad")).first()
+    assert (stats["n"], stats["d"], stats["lo"], stats["hi"], stats["bad"]) == (50000, 50000, 0, 49999, 0)

@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaultline.session import materialize
+
 DEFAULT_BUCKET_SIZE = 1 << 20
 
 
@@ -107,18 +109,20 @@ def first_occurrences(changes: DataFrame, keys: Sequence[str], order: str, finge
 def global_row_index(df: DataFrame, order_cols: Sequence[str], name: str = "row_index") -> DataFrame:
     """0-based position of each row in ``order_cols`` order, without a single-task window.
 
-    Rows are range-partitioned and sorted; ``monotonically_increasing_id`` then encodes
-    (partition, position).  Per-partition counts -- one row per partition, so bounded by
-    the partition count, not the data -- are summed and broadcast back.
+    Rows are range-partitioned and sorted; each row is tagged with its partition and its
+    position inside it, and the tagged rows are stored once: computing them twice could
+    split partitions differently (adaptive execution), so counts and rows must come
+    from the same stored copy.  Per-partition counts -- one row per partition, bounded
+    by the partition count, not the data -- are summed and broadcast back.
     """
     ordered = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
-    tagged = ordered.withColumn("_mid", F.monotonically_increasing_id())
-    tagged = tagged.withColumn("_part", F.shiftright(F.col("_mid"), 33)).withColumn(
-        "_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
+    mid = F.monotonically_increasing_id()
+    tagged = ordered.select("*", F.shiftright(mid, 33).alias("_part"),
+                            mid.bitwiseAND(F.lit((1 << 33) - 1)).alias("_pos"))
+    tagged = materialize(tagged, "row-index")
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    starts = counts.withColumn(
-        "_start", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0))).drop("_n")
+    starts = counts.select("_part", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, -1)), F.lit(0)).alias("_start"))
     return (tagged.join(F.broadcast(starts), "_part")
             .withColumn(name, F.col("_start") + F.col("_pos"))
-            .drop("_mid", "_part", "_pos", "_start"))
+            .drop("_part", "_pos", "_start"))

@@ -63,12 +63,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/vaultline/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df):
-    """Cut lineage: write ``df`` to the shared checkpoint folder and read it back.
+def materialize(df, name: str = "stage"):
+    """Cut lineage: write ``df`` as a table in the shared checkpoint folder and read it back.
 
     Used where a result feeds several branches (for example a rollup ranked twice),
     so each branch reads stored rows instead of recomputing the whole plan, and a lost
-    executor does not force recomputation from the source.
+    executor does not force recomputation from the source.  A written table is used
+    rather than ``Dataset.checkpoint``: the stored rows are exactly those one job wrote.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
