@@ -104,3 +104,47 @@ SELECT user_id,
        CAST(CASE WHEN u2 >= 9223372036854775808 THEN u2 - 18446744073709551616 ELSE u2 END AS BIGINT) AS email_hk
 FROM h
 """
+
+
+def duckdb_hash_key_sql(expr: str) -> str:
+    """DuckDB text of ``hash_key(expr)``: first 16 hex digits of the MD5 as unsigned, minus 2^64 past 2^63."""
+    u = f"CAST(CAST(('0x' || substr(md5({expr}), 1, 16)) AS UBIGINT) AS HUGEINT)"
+    return f"CAST(CASE WHEN {u} >= 9223372036854775808 THEN {u} - 18446744073709551616 ELSE {u} END AS BIGINT)"
+
+
+# DuckDB statement of the order-product link key of every order line.
+ORDER_PRODUCT_LINK_KEY_SQL = f"""
+SELECT order_item_id,
+       CASE WHEN order_external_id IS NOT NULL AND product_sku IS NOT NULL THEN {duckdb_hash_key_sql(
+           "'[{\"h\":\"hub_order\",\"v\":' || to_json(order_external_id) || '},{\"h\":\"hub_product\",\"v\":' "
+           "|| to_json(product_sku) || '}]'")} END AS link_hk
+FROM order_lines
+"""
+
+# DuckDB statement of the delimited hash of each order line's three snapshots.
+SNAPSHOT_DELIMITED_HASH_SQL = f"""
+WITH t1 AS (SELECT order_item_id, coalesce(product_name_snapshot, '') AS t, product_category_snapshot AS b,
+                   product_brand_snapshot AS c FROM order_lines),
+t2 AS (SELECT order_item_id, CASE WHEN t = '' THEN coalesce(b, '') ELSE t || '|' || coalesce(b, '') END AS t, c
+       FROM t1),
+t3 AS (SELECT order_item_id, CASE WHEN t = '' THEN coalesce(c, '') ELSE t || '|' || coalesce(c, '') END AS t
+       FROM t2)
+SELECT order_item_id, {duckdb_hash_key_sql("t")} AS dhd FROM t3
+"""
+
+# DuckDB statement of the typed hash of each order line's six item attributes.
+ITEM_TYPED_HASH_SQL = f"""
+SELECT order_item_id, {duckdb_hash_key_sql(
+    "coalesce(CAST(quantity AS VARCHAR) || '|' || CAST(unit_price AS VARCHAR) || '|' || "
+    "CAST(total_price AS VARCHAR) || '|' || product_name_snapshot || '|' || product_category_snapshot || '|' || "
+    "product_brand_snapshot, '')")} AS tsh
+FROM order_lines
+"""
+
+# DuckDB statement of the registered source id of every distinct change record.
+SOURCE_ID_LOOKUP_SQL = f"""
+SELECT DISTINCT topic, "partition", "offset", split_part(topic, '.', 1) AS source_code,
+       CASE WHEN split_part(topic, '.', 1) IN ('user_service', 'order_service', 'logistics_service')
+            THEN {duckdb_hash_key_sql("split_part(topic, '.', 1)")} END AS source_system_id
+FROM change_feed
+"""

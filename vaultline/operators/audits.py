@@ -105,3 +105,22 @@ def vault_orphan_audit(vault, model) -> DataFrame:
             rels.append((vault[sat.name], parent_col, vault[table.parent], parent_col,
                          f"{sat.name}.{parent_col}->{table.parent}.{parent_col}"))
     return orphan_key_audit(rels)
+
+_RELATIONSHIPS = [
+    ("user_addresses", "user_external_id", "app_users", "user_external_id"),
+    ("shop_orders", "user_external_id", "app_users", "user_external_id"),
+    ("shop_orders", "delivery_address_external_id", "user_addresses", "address_external_id"),
+    ("order_lines", "order_external_id", "shop_orders", "order_external_id"),
+    ("order_lines", "product_sku", "products", "product_sku"),
+    ("shipments", "order_external_id", "shop_orders", "order_external_id"),
+    ("shipments", "origin_warehouse_code", "warehouses", "warehouse_code"),
+    ("shipments", "destination_pickup_point_code", "pickup_points", "pickup_point_code"),
+    ("shipment_movements", "shipment_external_id", "shipments", "shipment_external_id"),
+]
+
+# DuckDB statement of child rows and orphans per foreign-key relationship of the exported tables.
+SOURCE_ORPHANS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}.{ck}->{p}.{pk}' AS relationship, CAST(count(*) AS BIGINT) AS child_rows, "
+    f"CAST(count(*) FILTER (WHERE {ck} NOT IN (SELECT {pk} FROM {p} WHERE {pk} IS NOT NULL)) AS BIGINT) "
+    f"AS orphan_rows FROM {c} WHERE {ck} IS NOT NULL"
+    for c, ck, p, pk in _RELATIONSHIPS)

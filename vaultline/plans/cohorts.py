@@ -221,3 +221,31 @@ SELECT cohort_month, CAST(count(*) AS BIGINT) AS cohort_size FROM (
   FROM shop_orders WHERE user_external_id IS NOT NULL AND order_date IS NOT NULL GROUP BY user_external_id)
 GROUP BY cohort_month
 """
+
+_ORACLE_ORDERS = """
+WITH o AS (
+  SELECT order_id, user_external_id AS u, order_date AS d, total_amount AS a FROM shop_orders
+  WHERE user_external_id IS NOT NULL AND order_date IS NOT NULL),
+c AS (SELECT u, CAST(date_trunc('month', min(d)) AS DATE) AS cm FROM o GROUP BY u),
+j AS (SELECT o.*, c.cm, CAST((year(o.d) - year(c.cm)) * 12 + month(o.d) - month(c.cm) AS INTEGER) AS p
+      FROM o JOIN c USING (u))"""
+
+# DuckDB statement of the months since the cohort month for every order.
+COHORT_PERIOD_NUMBER_SQL = _ORACLE_ORDERS + """
+SELECT order_id, cm AS cohort_month, p AS months_since_cohort, CAST(p % 12 AS INTEGER) AS age_month_part FROM j
+"""
+
+# DuckDB statement of the orders inside each user's six-month window.
+COHORT_ACTIVITY_SQL = _ORACLE_ORDERS + """
+SELECT order_id, u AS user_external_id, cm AS cohort_month, p AS period, d AS order_date, a AS total_amount
+FROM j WHERE d < cm + INTERVAL 6 MONTH
+"""
+
+# DuckDB statement of six-month revenue per cohort and per distinct customer.
+COHORT_REVENUE_SQL = _ORACLE_ORDERS + """,
+r AS (SELECT cm, count(DISTINCT u) AS n, sum(a) AS t FROM j WHERE d < cm + INTERVAL 6 MONTH GROUP BY cm)
+SELECT cm AS cohort_month, CAST(n AS BIGINT) AS customers, CAST(t AS DECIMAL(38,2)) AS total_cohort_revenue,
+       CAST(CAST((2 * CAST(t * 100 AS HUGEINT) + n) // (2 * n) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(38,2))
+         AS avg_revenue_per_customer
+FROM r
+"""

@@ -66,3 +66,10 @@ def table_scan(spark: SparkSession, base: str, name: str) -> DataFrame:
         return df
     declared = spark.createDataFrame([], ddl).schema
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in declared.fields])
+
+
+# DuckDB statement of the orders table as declared (the selected columns, unchanged).
+ORDERS_SCAN_SQL = """
+SELECT order_id, order_external_id, user_external_id, order_date, status, total_amount, expected_delivery_date
+FROM shop_orders
+"""
