@@ -179,3 +179,33 @@ SELECT shipment_id, origin_warehouse_code,
          AS warehouse_rank
 FROM shipments
 """
+
+# DuckDB statement of the purchase mart computed straight from the exported tables: the last line per
+# (order, SKU), its order's day, label fallbacks, sums, and dense ids of SKUs and supplier names.
+PURCHASE_MART_FROM_SOURCES_SQL = """
+WITH l AS (
+  SELECT order_external_id, product_sku,
+         arg_max(struct_pack(q := quantity, t := total_price, ns := product_name_snapshot,
+                             cs := product_category_snapshot, bs := product_brand_snapshot), order_item_id) AS x
+  FROM order_lines WHERE order_external_id IS NOT NULL AND product_sku IS NOT NULL
+  GROUP BY order_external_id, product_sku),
+j AS (
+  SELECT l.product_sku, CAST(o.order_date AS DATE) AS purchase_date, x.q AS q, x.t AS t,
+         coalesce(x.ns, p.product_name, l.product_sku) AS product_name,
+         coalesce(x.cs, p.category, 'unknown') AS category,
+         coalesce(nullif(x.bs, ''), nullif(p.brand, ''), 'Unknown Supplier') AS supplier_name
+  FROM l JOIN shop_orders o ON o.order_external_id = l.order_external_id
+  LEFT JOIN products p ON p.product_sku = l.product_sku),
+r AS (
+  SELECT purchase_date, product_sku, product_name, category, supplier_name,
+         CAST(sum(q) AS DECIMAL(38,0)) AS purchase_qty, CAST(sum(t) AS DECIMAL(38,2)) AS total_purchase_amount
+  FROM j GROUP BY purchase_date, product_sku, product_name, category, supplier_name)
+SELECT purchase_date,
+       CAST(dense_rank() OVER (ORDER BY product_sku COLLATE "binary") AS INTEGER) AS product_id,
+       product_name, category,
+       CAST(dense_rank() OVER (ORDER BY supplier_name COLLATE "binary") AS INTEGER) AS supplier_id,
+       supplier_name, purchase_qty, total_purchase_amount,
+       CASE WHEN purchase_qty <> 0 THEN CAST(total_purchase_amount AS DOUBLE) / CAST(purchase_qty AS DOUBLE) END
+         AS avg_unit_price
+FROM r
+"""
