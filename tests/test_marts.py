@@ -1,3 +1,5 @@
+"""Mart tests on change records made up for the tests (orders, items, products and shipments)."""
+
 import datetime as dt
 import decimal
 
@@ -7,7 +9,7 @@ from vaultline.plans.vault_load import build_from_feed
 from vaultline.retail import RETAIL_MODEL
 
 D = decimal.Decimal
-O1 = "00000000-0000-4000-8000-0000000000o1".replace("o", "a")
+O1 = "00000000-0000-4000-8000-0000000000a1"
 O2 = "00000000-0000-4000-8000-0000000000b2"
 USER = "00000000-0000-4000-8000-0000000000c3"
 ORDERS = "order_service.public.orders"

@@ -3,6 +3,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from vaultline.operators.audits import vault_orphan_audit
 from vaultline.plans import cohorts as C
 from vaultline.plans import marts as MT
 from vaultline.plans.vault_load import build_from_feed, load_batch, read_vault
@@ -21,7 +22,8 @@ def test_no_python_udfs_or_cartesian_products(spark, sf001):
     orders = spark.read.parquet(f"{sf001}/shop_orders.parquet")
     vault = build_from_feed(raw, RETAIL_MODEL, loaded_at=LOADED)
     plans = [C.cohort_analysis(orders), MT.purchase_lines(vault), MT.shipment_lines(vault, None),
-             vault["sat_order_details"], vault["hub_user"], vault["link_order_product"]]
+             vault["sat_order_details"], vault["hub_user"], vault["link_order_product"],
+             vault_orphan_audit(vault, RETAIL_MODEL)]
     for df in plans:
         text = _plan(df)
         assert not any(f in text for f in FORBIDDEN), text[:2000]

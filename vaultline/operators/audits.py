@@ -32,12 +32,13 @@ def orphan_count(child: DataFrame, child_key: str, parent: DataFrame, parent_key
     """Child rows with a non-NULL key, and those whose key matches no parent row exactly."""
     per_key = child.where(F.col(child_key).isNotNull()).groupBy(F.col(child_key).alias("_k")).agg(
         F.count(F.lit(1)).alias("_n"))
-    parents = parent.select(F.col(parent_key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    orphans = per_key.join(parents, "_k", "left_anti")
-    total = per_key.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("child_rows"))
-    missing = orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("orphan_rows"))
-    return total.crossJoin(missing).select(F.lit(name).alias("relationship"),
-                                           F.col("child_rows").cast("long"), F.col("orphan_rows").cast("long"))
+    parents = (parent.select(F.col(parent_key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+               .withColumn("_found", F.lit(True)))
+    joined = per_key.join(parents, "_k", "left")
+    return joined.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("child_rows"),
+        F.coalesce(F.sum(F.when(F.col("_found").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("orphan_rows"),
+    ).select(F.lit(name).alias("relationship"), "child_rows", "orphan_rows")
 
 
 def orphan_key_audit(relations: Sequence[tuple[DataFrame, str, DataFrame, str, str]]) -> DataFrame:
