@@ -15,6 +15,7 @@ from vaultline.operators.images import nested_values, project_attributes, resolv
 from vaultline.operators.registry import source_id_lookup as lookup
 from vaultline.operators.staging import stage_new
 from vaultline.plans.archive import raw_event_archive as append_archive
+from vaultline.plans.archive import read_archive
 from vaultline.plans.vault_load import STAGING, read_table, write_slice
 from vaultline.retail import RETAIL_MODEL
 from vaultline.session import scratch_path
@@ -136,7 +137,7 @@ def offset_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_table(spark: SparkSession, data_dir: str) -> DataFrame:
     target = scratch_path(spark, "archive")
     append_archive(feed(spark, data_dir), target, LOAD_TIME)
-    return spark.read.parquet(target)
+    return read_archive(spark, target)
 
 
 def raw_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
