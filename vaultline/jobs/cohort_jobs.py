@@ -16,29 +16,35 @@ def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly acquisition cohorts: size, six-month retention per period and revenue."""
     return C.cohort_analysis(_orders(spark, data_dir)).orderBy("cohort_month")
 
 
 def cohort_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the cohort report as a SQL view and query the cohorts with at least five users."""
     name = C.register_cohort_view(spark, _orders(spark, data_dir))
     return spark.sql(f"SELECT * FROM {name} WHERE cohort_size >= 5")
 
 
 def cohort_assign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ordering user's first order time and cohort month."""
     return C.cohort_assign(_orders(spark, data_dir))
 
 
 def cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per monthly cohort."""
     return C.cohort_sizes(C.cohort_assign(_orders(spark, data_dir)))
 
 
 def cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders inside each user's six-month cohort window, with their period."""
     orders = _orders(spark, data_dir)
     act = C.cohort_activity(orders, C.cohort_assign(orders))
     return act.select("order_id", "user_external_id", "cohort_month", "period", "order_date", "total_amount")
 
 
 def cohort_period_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar months from the cohort month to every order, and the month field of that age."""
     orders = _orders(spark, data_dir)
     out = C.cohort_period_number(orders, C.cohort_assign(orders))
     return out.select("order_id", "cohort_month", F.col("months_since_cohort").cast("int"), "age_month_part")
@@ -50,26 +56,31 @@ def _stats(orders: DataFrame):
 
 
 def cohort_period_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cohort with all six periods and its active users (0 when idle)."""
     sizes, stats = _stats(_orders(spark, data_dir))
     return C.cohort_period_spine(sizes, stats).select("cohort_month", "period", "active_users")
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active users, retention percentage and revenue per cohort and period."""
     sizes, stats = _stats(_orders(spark, data_dir))
     return C.cohort_retention(sizes, stats)
 
 
 def cohort_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention percentage and revenue of the six periods spread into columns."""
     sizes, stats = _stats(_orders(spark, data_dir))
     return C.cohort_pivot(C.cohort_retention(sizes, stats))
 
 
 def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six-month revenue per cohort and per distinct customer."""
     orders = _orders(spark, data_dir)
     return C.cohort_revenue(C.cohort_activity(orders, C.cohort_assign(orders)))
 
 
 def report_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five cohorts of the report."""
     return C.report_preview(C.cohort_analysis(_orders(spark, data_dir)))
 
 

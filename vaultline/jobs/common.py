@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vaultline.operators.images import route, row_images
 from vaultline.operators.staging import stage_new
@@ -20,11 +19,13 @@ AS_OF = dt.datetime(2025, 1, 1)
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of ``data_dir`` with its declared schema (the session zone set to UTC first)."""
     ensure_utc(spark)
     return table_scan(spark, data_dir, name)
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw change feed."""
     return read(spark, data_dir, "change_feed")
 
 
@@ -35,13 +36,11 @@ def images(spark: SparkSession, data_dir: str, topics=None) -> DataFrame:
 
 
 def topic_images(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Row images of one source table's topic."""
     t = RETAIL_MODEL.table(table)
     return images(spark, data_dir, [t.topic])
 
 
 def vault(spark: SparkSession, data_dir: str, only=None) -> dict[str, DataFrame]:
+    """The vault tables (or the named ones) loaded from the whole feed, in memory."""
     return build_from_feed(feed(spark, data_dir), RETAIL_MODEL, only=only, loaded_at=LOAD_TIME)
-
-
-def fields(df: DataFrame, prefix: str, names) -> list:
-    return [F.col(prefix + n).alias(n) for n in names]

@@ -27,16 +27,19 @@ STAGING_OUT = ["topic", "partition", "offset", "kafka_ts_ms", "key_bytes", "valu
 
 
 def cdc_envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded envelope, operation, change time and error flag of every broker record."""
     d = decode_envelope(feed(spark, data_dir))
     return d.select("topic", "partition", "offset", "payload_json", "op", "source_ts_ms",
                     F.col("error_msg").isNotNull().alias("is_error"))
 
 
 def cdc_tombstone_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Broker records without the tombstones (NULL values)."""
     return tombstone_filter(feed(spark, data_dir))
 
 
 def cdc_raw_event_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive columns of every non-empty broker record."""
     return raw_event_projection(feed(spark, data_dir), LOAD_TIME)
 
 
@@ -56,11 +59,13 @@ def cdc_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdc_topic_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged, well-formed records of the modelled topics with their source database and table."""
     routed = route(stage_new(feed(spark, data_dir), None, LOAD_TIME), RETAIL_MODEL.topics())
     return routed.select("source_db", "source_table", "topic", "partition", "offset")
 
 
 def cdc_row_image(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row image (before for deletes, else after) and delete flag of every routed record."""
     return images(spark, data_dir).select("topic", "partition", "offset", "op", "is_deleted", "image_json")
 
 
@@ -68,12 +73,14 @@ ORDER_ATTRIBUTES = [c.name for c in RETAIL_MODEL.table("orders").satellite.attri
 
 
 def cdc_attribute_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared order attributes of each order record as received text."""
     img = topic_images(spark, data_dir, "orders")
     fields = ["order_external_id", *ORDER_ATTRIBUTES]
     return project_attributes(img, fields).select("offset", *fields)
 
 
 def cdc_temporal_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order dates decoded from epoch numbers, by declared type and by the name rule."""
     img = project_attributes(topic_images(spark, data_dir, "orders"),
                              ["order_date", "expected_delivery_date", "actual_delivery_date"], "a_")
     attrs = {c.name: c for c in RETAIL_MODEL.table("orders").satellite.attributes}
@@ -86,16 +93,19 @@ def cdc_temporal_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdc_decimal_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact unit and total prices of order-item records, from numbers or scaled bytes."""
     img = project_attributes(topic_images(spark, data_dir, "order_items"), ["unit_price", "total_price"], "a_")
     return img.select("offset", decode_decimal("a_unit_price", 18, 2).alias("unit_price"),
                       decode_decimal("a_total_price", 18, 2).alias("total_price"))
 
 
 def cdc_nested_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nested objects and lists found in row images, as JSON text."""
     return nested_values(images(spark, data_dir))
 
 
 def cdc_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type check of address records: the columns that do not fit and whether the record loads."""
     table = RETAIL_MODEL.table("user_addresses")
     checked = type_check(topic_images(spark, data_dir, "user_addresses"), RETAIL_MODEL, table)
     return project_attributes(checked, ["address_external_id"]).select(
@@ -103,6 +113,7 @@ def cdc_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_parent_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shipment record's order, warehouse, pickup point and address keys, aliases included."""
     m = RETAIL_MODEL
     table = m.table("shipments")
     wanted = {"order_key": ("hub_order", "order_external_id"),
@@ -119,36 +130,43 @@ def link_parent_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry(spark: SparkSession) -> DataFrame:
+    """The model's source systems with their ids (a handful of rows)."""
     codes = [(c,) for c in RETAIL_MODEL.sources]
     return spark.createDataFrame(codes, "source_code string").withColumn("source_system_id",
                                                                          hash_key("source_code"))
 
 
 def source_id_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered source id of every distinct broker record."""
     keys = feed(spark, data_dir).select("topic", "partition", "offset").distinct()
     keys = keys.withColumn("source_code", F.get(F.split("topic", r"\."), 0))
     return lookup(keys, registry(spark)).select("topic", "partition", "offset", "source_code", "source_system_id")
 
 
 def offset_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consumption progress per topic partition."""
     return A.offset_high_water(feed(spark, data_dir))
 
 
 def archive_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the feed into a fresh table and read it back."""
     target = scratch_path(spark, "archive")
     append_archive(feed(spark, data_dir), target, LOAD_TIME)
     return read_archive(spark, target)
 
 
 def raw_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the feed partitioned by day and source, and read it back."""
     return archive_table(spark, data_dir)
 
 
 def archive_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived records per day, source and operation."""
     return A.archive_daily_counts(archive_table(spark, data_dir))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record counts per topic in the feed, staging and archive, with the differences."""
     raw = feed(spark, data_dir)
     target = scratch_path(spark, "staging")
     staging_table(spark, raw, target, 0)
@@ -156,10 +174,12 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders table read with its declared schema."""
     return scan(spark, data_dir, "shop_orders").select(
         "order_id", "order_external_id", "user_external_id", "order_date", "status", "total_amount",
         "expected_delivery_date")
 
 
 def cdc_snapshot_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot change records (op r) for every order row, for a first vault load."""
     return snapshot(read(spark, data_dir, "shop_orders"), "order_service.public.orders", "order_id", LOAD_TIME)

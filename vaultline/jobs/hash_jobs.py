@@ -14,34 +14,40 @@ ITEM_ATTRIBUTES = ["quantity", "unit_price", "total_price", "product_name_snapsh
 
 
 def hash_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hash keys of each user's external id and e-mail."""
     users = read(spark, data_dir, "app_users")
     return users.select("user_id", H.hash_key("user_external_id").alias("user_hk"),
                         H.hash_key("email").alias("email_hk"))
 
 
 def link_hash_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-product link key of every order line."""
     lines = read(spark, data_dir, "order_lines")
     return lines.select("order_item_id", H.link_hash_key({"hub_order": "order_external_id",
                                                           "hub_product": "product_sku"}).alias("link_hk"))
 
 
 def hash_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change fingerprint of every order line's item attributes."""
     lines = read(spark, data_dir, "order_lines")
     return lines.select("order_item_id", H.hash_diff(ITEM_ATTRIBUTES, False).alias("hash_diff"))
 
 
 def delimited_hash_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delimited hash of each order line's name, category and brand snapshots."""
     lines = read(spark, data_dir, "order_lines")
     arr = F.array("product_name_snapshot", "product_category_snapshot", "product_brand_snapshot")
     return lines.select("order_item_id", H.delimited_hash_diff(arr).alias("dhd"))
 
 
 def typed_satellite_hash(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed hash of each order line's six item attributes."""
     lines = read(spark, data_dir, "order_lines")
     return lines.select("order_item_id", H.typed_satellite_hash(ITEM_ATTRIBUTES).alias("tsh"))
 
 
 def sql_hash_functions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the hash functions and source lookup for SQL, then use them over the users."""
     H.register_sql_functions(spark, RETAIL_MODEL.sources)
     read(spark, data_dir, "app_users").createOrReplaceTempView("app_users")
     return spark.sql(

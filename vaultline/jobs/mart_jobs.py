@@ -35,15 +35,18 @@ def _purchase_lines(spark, data_dir) -> DataFrame:
 
 
 def purchase_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-product links with current order, item and product details."""
     return _purchase_lines(spark, data_dir)
 
 
 def fallback_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display labels of every purchase line."""
     return MT.fallback_labels(_purchase_lines(spark, data_dir)).select(
         "link_order_product_id", "product_name", "category", "supplier_name")
 
 
 def purchase_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantity, amount and average price per date, SKU, name, category and supplier."""
     return MT.purchase_rollup(MT.fallback_labels(_purchase_lines(spark, data_dir)))
 
 
@@ -78,16 +81,19 @@ def purchase_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_mart_from_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchase mart computed from the exported tables, to reconcile with the vault's."""
     lines = MT.purchase_lines_from_sources(read(spark, data_dir, "order_lines"), read(spark, data_dir, "shop_orders"),
                                            read(spark, data_dir, "products"))
     return MT.purchase_mart(lines, LOAD_TIME).drop("loaded_at")
 
 
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duplicate (date, product, supplier) keys of the computed purchase mart."""
     return A.duplicate_key_audit(_purchase_mart(spark, data_dir), PURCHASE_KEY)
 
 
 def not_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts per column of the computed purchase mart."""
     return A.not_null_audit(_purchase_mart(spark, data_dir), PURCHASE_NOT_NULL)
 
 
@@ -96,10 +102,12 @@ def _lines(spark, data_dir, business_date: dt.date | None) -> DataFrame:
 
 
 def shipment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current shipments dispatched on the business date with warehouse, order and user."""
     return _lines(spark, data_dir, BUSINESS_DATE).drop("shipment_date")
 
 
 def delivery_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The business date's shipment lines aggregated per warehouse."""
     return MT.delivery_rollup(_lines(spark, data_dir, BUSINESS_DATE)).drop("shipment_date")
 
 
@@ -136,6 +144,7 @@ def mart_date_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def processing_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes from order placement to dispatch for every shipment."""
     ships = read(spark, data_dir, "shipments").select("shipment_id", "order_external_id", "dispatched_date")
     orders = read(spark, data_dir, "shop_orders").select("order_external_id", "order_date")
     return (ships.join(orders, "order_external_id", "left")
@@ -143,17 +152,20 @@ def processing_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delayed_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay flag of every shipment for the business date."""
     s = read(spark, data_dir, "shipments")
     return s.select("shipment_id", delayed(F.col("actual_delivery_date"), F.col("estimated_delivery_date"),
                                            F.col("status"), BUSINESS_DATE).alias("delayed"))
 
 
 def dense_surrogate_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense rank of each shipment's origin warehouse code."""
     s = read(spark, data_dir, "shipments").select("shipment_id", "origin_warehouse_code")
     return MT.dense_surrogate_id(s, "origin_warehouse_code", "warehouse_rank")
 
 
 def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Child rows and orphans per foreign-key relationship of the exported tables."""
     t = {n: read(spark, data_dir, n) for n in ["app_users", "user_addresses", "products", "shop_orders",
                                               "order_lines", "shipments", "shipment_movements", "warehouses",
                                               "pickup_points"]}

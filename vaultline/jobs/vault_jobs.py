@@ -29,24 +29,29 @@ def _one(spark, data_dir, table: str, topics: list[str], content_unique: bool =
 
 
 def hub_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order hub loaded from order records."""
     return _one(spark, data_dir, "hub_order", [ORDERS]).drop("first_seen")
 
 
 def hub_inferred_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user hub loaded from every feed carrying a user key."""
     topics = ["user_service.public.users", "user_service.public.user_status_history",
               "user_service.public.user_addresses", ORDERS]
     return _one(spark, data_dir, "hub_user", topics).drop("first_seen")
 
 
 def link_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order-user link loaded from order records."""
     return _one(spark, data_dir, "link_order_user", [ORDERS])
 
 
 def association_link_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order-product link loaded from order-item records."""
     return _one(spark, data_dir, "link_order_product", ["order_service.public.order_items"])
 
 
 def satellite_change_detect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order changes that differ from the previous change of the same order."""
     table = M.table("orders")
     changes = change_sets(stage_new(feed(spark, data_dir), None, LOAD_TIME), M, [ORDERS])[ORDERS]
     sat = satellite_changes(changes, M, table)
@@ -59,17 +64,20 @@ def _order_sat(spark, data_dir) -> DataFrame:
 
 
 def satellite_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type-2 order details satellite."""
     return _order_sat(spark, data_dir).select(
         "order_id", "source_system_id", "version_no", "offset", "effective_from", "effective_to", "is_current",
         "is_deleted", "status", "total_amount", "order_date")
 
 
 def satellite_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The open version of every order."""
     return current_versions(_order_sat(spark, data_dir), "order_id").select(
         "order_id", "version_no", "offset", "is_deleted", "status", "total_amount")
 
 
 def satellite_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest version and its fingerprint per order and source."""
     return latest(_order_sat(spark, data_dir), "order_id").select(
         "order_id", "source_system_id", "version_no", "offset", "hash_diff")
 
@@ -83,12 +91,14 @@ def satellite_as_of(spark: SparkSession, data_dir: str, instant: dt.datetime = A
 
 
 def link_satellite_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type-2 order item satellite on the order-product link."""
     sat = _one(spark, data_dir, "sat_order_item_details", ["order_service.public.order_items"])
     return sat.select("link_order_product_id", "version_no", "offset", "effective_from", "effective_to",
                       "is_current", "is_deleted", "quantity", "unit_price", "total_price")
 
 
 def history_satellite_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order status log as a satellite of the order hub."""
     sat = _one(spark, data_dir, "sat_order_status_history", ["order_service.public.order_status_history"])
     return sat.select("order_id", "version_no", "offset", "effective_from", "effective_to", "is_current",
                       "old_status", "new_status", "changed_at")
@@ -101,10 +111,12 @@ def _address_sat(spark, data_dir, content_unique: bool) -> DataFrame:
 
 
 def satellite_delete_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The address satellite, deletes recorded as versions."""
     return _address_sat(spark, data_dir, False)
 
 
 def satellite_content_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The address satellite where content held before is rejected."""
     return _address_sat(spark, data_dir, True)
 
 

@@ -16,7 +16,7 @@ from vaultline.operators.envelope import broker_millis, decode_envelope
 
 KEY = ["topic", "partition", "offset"]
 STAGING_COLUMNS = ("topic", "partition", "offset", "kafka_ts_ms", "key_bytes", "value_bytes", "payload_json", "op",
-                   "source_ts_ms", "loaded_at", "error_msg")
+                   "source_ts_ms", "loaded_at", "error_msg", "kafka_ts_us")
 
 
 def staging_rows(raw: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
@@ -27,6 +27,8 @@ def staging_rows(raw: DataFrame, loaded_at: dt.datetime | None = None) -> DataFr
         broker_millis(F.col("timestamp")).alias("kafka_ts_ms"),
         F.col("key").alias("key_bytes"), F.col("value").alias("value_bytes"),
         "payload_json", "op", "source_ts_ms", load_ts.alias("loaded_at"), "error_msg",
+        # Full-precision broker time, to order a key's first records across topics.
+        F.unix_micros(F.col("timestamp")).alias("kafka_ts_us"),
     )
 
 

@@ -22,7 +22,7 @@ from vaultline.operators.images import project_attributes, resolve_parent_key, t
 from vaultline.operators.sequence import DEFAULT_BUCKET_SIZE, drop_repeats, first_occurrences, number_versions
 
 ATTR = "a_"
-FIRST_SEEN = ["kafka_ts_ms", "topic", "partition", "offset"]
+FIRST_SEEN = ["kafka_ts_us", "topic", "partition", "offset"]
 
 
 def source_id(model: VaultModel, topic: Column) -> Column:

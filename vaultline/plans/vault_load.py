@@ -26,8 +26,9 @@ from vaultline.operators.vault import all_tables, build_vault, earliest_hub_rows
 STAGING = "staging"
 # What the vault path reads from staged rows, and keeps of each row image: raw key and
 # value bytes stay in staging and are not cached.
-ROUTED_COLUMNS = ("topic", "partition", "offset", "kafka_ts_ms", "payload_json", "op", "source_ts_ms", "error_msg")
-IMAGE_COLUMNS = ("topic", "partition", "offset", "kafka_ts_ms", "op", "is_deleted", "image_json", "change_ts")
+ROUTED_COLUMNS = ("topic", "partition", "offset", "kafka_ts_ms", "kafka_ts_us", "payload_json", "op", "source_ts_ms",
+                  "error_msg")
+IMAGE_COLUMNS = ("topic", "partition", "offset", "kafka_ts_us", "op", "is_deleted", "image_json", "change_ts")
 
 
 def change_sets(staged: DataFrame, model: VaultModel, topics: Iterable[str] | None = None,
