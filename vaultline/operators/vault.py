@@ -89,7 +89,10 @@ def load_hub(feed: DataFrame, hub: Hub, existing: DataFrame | None = None,
     if existing is not None:
         # A key already stored is added again only when this batch holds an earlier
         # record of it (records arrive out of broker-time order); readers keep the earliest.
-        old = existing.select(hub.id_column, F.col("first_seen").alias("_old"))
+        # Stored rows are narrowed to this batch's keys before their earliest is taken.
+        old = (existing.select(hub.id_column, "first_seen")
+               .join(rows.select(hub.id_column), hub.id_column, "left_semi")
+               .groupBy(hub.id_column).agg(F.min("first_seen").alias("_old")))
         rows = (rows.join(old, hub.id_column, "left")
                 .where(F.col("_old").isNull() | (F.col("first_seen") < F.col("_old"))).drop("_old"))
     return rows

@@ -104,14 +104,18 @@ def read_table(spark: SparkSession, target: str, name: str, before_batch: int |
 
 
 def read_vault(spark: SparkSession, target: str, model: VaultModel,
-               before_batch: int | None = None, validity: bool = True) -> dict[str, DataFrame]:
-    """Stored vault tables; satellites get ``effective_to``/``is_current`` derived from the next version."""
+               before_batch: int | None = None, validity: bool = True, settled: bool = True) -> dict[str, DataFrame]:
+    """Stored vault tables; satellites get ``effective_to``/``is_current`` derived from the next version.
+
+    With ``settled`` each hub key keeps its earliest-seen row; loads read the raw
+    slices instead and settle only the keys of their batch.
+    """
     out = {}
     for name in all_tables(model):
         df = read_table(spark, target, name, before_batch)
         if df is None:
             continue
-        if name.startswith("hub_"):
+        if settled and name.startswith("hub_"):
             df = earliest_hub_rows(df, model.hub(name).id_column)
         if validity and name.startswith("sat_"):
             table = next(t for t in model.tables if t.satellite.name == name)
@@ -141,7 +145,7 @@ def load_batch(spark: SparkSession, raw: DataFrame, model: VaultModel, target: s
         # Nothing new (a replay): every table would receive no rows.  A retry of this
         # batch id reads the same earlier staging slices, so it stages nothing either.
         return []
-    prior = read_vault(spark, target, model, batch_id, validity=False)
+    prior = read_vault(spark, target, model, batch_id, validity=False, settled=False)
     cached: list[DataFrame] = []
     changes = change_sets(staged, model, cached=cached)
     try:
