@@ -63,8 +63,9 @@ def row_images(routed: DataFrame) -> DataFrame:
         millis_to_ntz(F.coalesce(F.col("source_ts_ms"), broker)).alias("change_ts"),
     )
     out = out.drop("op").withColumnRenamed("_op", "op")
-    trimmed = F.regexp_replace(F.col("image_json"), r"\s", "")
-    return out.where(F.col("image_json").isNotNull() & trimmed.startswith("{") & (trimmed != "{}"))
+    # The image text is the parser's compact re-serialisation, so an empty object is exactly "{}".
+    image_json = F.col("image_json")
+    return out.where(image_json.isNotNull() & image_json.startswith("{") & (image_json != "{}"))
 
 
 def project_attributes(images: DataFrame, fields: Sequence[str], prefix: str = "") -> DataFrame:
