@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.jobs.common import AS_OF, LOAD_TIME, feed, vault
+from vaultline.operators.audits import hot_parent_profile
 from vaultline.operators.audits import vault_orphan_audit as orphan_audit
 from vaultline.operators.sequence import drop_repeats
 from vaultline.operators.staging import stage_new
@@ -140,3 +141,12 @@ def vault_rebuild_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def vault_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphaned link and satellite rows of the vault loaded from the whole feed (expected: none)."""
     return orphan_audit(vault(spark, data_dir), M)
+
+
+def satellite_hot_parent_profile(spark: SparkSession, data_dir: str, bucket_size: int = 64) -> DataFrame:
+    """The most-changed users of the user details satellite and how their changes spread over window buckets."""
+    from_feed = change_sets(stage_new(feed(spark, data_dir), None, LOAD_TIME), M, ["user_service.public.users"])
+    changes = satellite_changes(from_feed["user_service.public.users"], M, M.table("users"))
+    versions = build_from_feed(feed(spark, data_dir), M, only=["sat_user_details"], loaded_at=LOAD_TIME,
+                               topics=["user_service.public.users"], bucket_size=bucket_size)["sat_user_details"]
+    return hot_parent_profile(changes, versions, "user_id", bucket_size)

@@ -125,3 +125,22 @@ SOURCE_ORPHANS_SQL = "\nUNION ALL\n".join(
     f"CAST(count(*) FILTER (WHERE {ck} NOT IN (SELECT {pk} FROM {p} WHERE {pk} IS NOT NULL)) AS BIGINT) "
     f"AS orphan_rows FROM {c} WHERE {ck} IS NOT NULL"
     for c, ck, p, pk in _RELATIONSHIPS)
+
+
+def hot_parent_profile(changes: DataFrame, versions: DataFrame, parent: str, bucket_size: int,
+                       top: int = 20) -> DataFrame:
+    """The ``top`` parents by change count: changes, versions kept, offset buckets and the largest bucket.
+
+    Shows how a hot parent is spread: its changes fall into ``buckets`` window tasks
+    of at most ``largest_bucket`` rows each.  Aggregations only; the limit is the report.
+    """
+    per_bucket = (changes.groupBy(parent, F.floor(F.col("offset") / bucket_size).alias("_b"))
+                  .agg(F.count(F.lit(1)).alias("_n")))
+    per_parent = per_bucket.groupBy(parent).agg(F.sum("_n").cast("long").alias("changes"),
+                                                F.count(F.lit(1)).alias("buckets"),
+                                                F.max("_n").alias("largest_bucket"))
+    kept = versions.groupBy(parent).agg(F.count(F.lit(1)).alias("versions"))
+    return (per_parent.join(kept, parent, "left")
+            .select(parent, "changes", F.coalesce("versions", F.lit(0)).cast("long").alias("versions"),
+                    F.col("buckets").cast("long"), F.col("largest_bucket").cast("long"))
+            .orderBy(F.col("changes").desc(), F.col(parent)).limit(top))
