@@ -249,3 +249,9 @@ SELECT cm AS cohort_month, CAST(n AS BIGINT) AS customers, CAST(t AS DECIMAL(38,
          AS avg_revenue_per_customer
 FROM r
 """
+
+# DuckDB statement of the cohorts with at least five users, as the published view is queried.
+COHORT_VIEW_QUERY_SQL = f"SELECT * FROM ({COHORT_REPORT_SQL.replace('ORDER BY cohort_month', '')}) WHERE cohort_size >= 5"
+
+# DuckDB statement of the first five cohorts of the report.
+COHORT_PREVIEW_SQL = f"SELECT * FROM ({COHORT_REPORT_SQL.replace('ORDER BY cohort_month', '')}) ORDER BY cohort_month LIMIT 5"
