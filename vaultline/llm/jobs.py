@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vaultline.llm.embedding_pairs import similar_vectors
 from vaultline.llm.exact_dedup import exact_duplicates
 from vaultline.llm.ngram_join import near_duplicates
+from vaultline.llm.packing import pack
+from vaultline.llm.quality import classify_quality
+from vaultline.llm.toxicity import classify_toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def fold(folds: int) -> Column:
+    """Number of a document's fold, from the checksum of its id as text."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class and number of links of every document among near-duplicate texts."""
     return near_duplicates(_table(spark, data_dir, "documents"))
@@ -26,3 +35,20 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the row that stays for its text."""
     return exact_duplicates(_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; a third of the labels is held out."""
+    labels = _table(spark, data_dir, "labels")
+    return classify_quality(_table(spark, data_dir, "documents"), labels, held_out=fold(3) == 1)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document; a fifth of the labels is held out."""
+    labels = _table(spark, data_dir, "labels")
+    return classify_toxicity(_table(spark, data_dir, "documents"), labels, held_out=fold(5) == 0)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length bucket and batch of every document."""
+    return pack(_table(spark, data_dir, "documents"))
