@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from vaultline.llm.embedding_pairs import similar_vectors
 from vaultline.llm.exact_dedup import exact_duplicates
+from vaultline.llm.language_model import score_texts
 from vaultline.llm.ngram_join import near_duplicates
 from vaultline.llm.packing import pack
+from vaultline.llm.pieces import piece_digests
 from vaultline.llm.quality import classify_quality
 from vaultline.llm.toxicity import classify_toxicity
 
@@ -52,3 +54,13 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length bucket and batch of every document."""
     return pack(_table(spark, data_dir, "documents"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text decoded from them."""
+    return piece_digests(_table(spark, data_dir, "documents"))
+
+
+def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document under a language model of nine tenths of them."""
+    return score_texts(_table(spark, data_dir, "documents"), held_out=fold(10) == 0)
