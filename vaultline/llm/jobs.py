@@ -12,7 +12,9 @@ from vaultline.llm.ngram_join import near_duplicates
 from vaultline.llm.packing import pack
 from vaultline.llm.pieces import piece_digests
 from vaultline.llm.quality import classify_quality
+from vaultline.llm.token_files import round_trip
 from vaultline.llm.toxicity import classify_toxicity
+from vaultline.llm.warc import archive_pages
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,3 +66,13 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of every document under a language model of nine tenths of them."""
     return score_texts(_table(spark, data_dir, "documents"), held_out=fold(10) == 0)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as it was read back from the web archives written for the table."""
+    return archive_pages(_table(spark, data_dir, "pages"))
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, size and checksum of every document's ids, as read back from the token files."""
+    return round_trip(_table(spark, data_dir, "documents"))

@@ -88,8 +88,6 @@ class PieceEncoder:
         """Ids of each text's pieces, and the first byte and the byte after the last of what each one stands for."""
         if not self.by_word:
             return [self._whole(text) for text in texts]
-        if len(self.known) > WORDS_KEPT:
-            self.known.clear()
         split = [re.findall(b" *[^ ]+| +", b" " + text) if text else [] for text in texts]
         new = list(set().union(*split).difference(self.known))
         self._learn(new)
@@ -101,8 +99,9 @@ class PieceEncoder:
             begin = np.cumsum([-1, *map(len, words)])[:-1]
             ends = np.maximum(ends + np.repeat(begin, [len(f[0]) // 4 for f in found]), 0)
             out.append((ids, np.append(0, ends)[:-1], ends))
+        full = len(self.known) > WORDS_KEPT  # words met early are the frequent ones, so those stay
         for word in new:
-            if len(word) > LONGEST_KEPT:
+            if full or len(word) > LONGEST_KEPT:
                 del self.known[word]
         return out
 

@@ -30,37 +30,31 @@ class WordTokens(dict):
     def __init__(self, model: bytes):
         super().__init__()
         self.tokenizer = Tokenizer.from_buffer(model)
-        self.parted = next((t for t in self.tokenizer.get_added_tokens_decoder().values() if t.special), None)
 
     def of(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text."""
-        if len(self) > WORDS_KEPT:
-            self.clear()
         split = [text.split() for text in texts]
         new = list(set().union(*split).difference(self))
         self._encode(new)
         ids = [b"".join(map(self.__getitem__, words)) for words in split]
+        full = len(self) > WORDS_KEPT  # words met early are the frequent ones, so those stay
         for word in new:
-            if len(word) > LONGEST_KEPT:
+            if full or len(word) > LONGEST_KEPT:
                 del self[word]
         return ids
 
     def _encode(self, words: list[bytes]) -> None:
-        """Encode many words in one call, a special token between them; words that may hold one go alone."""
-        mark = self.parted.content.encode() if self.parted else b""
-        plain = [w for w in words if mark and mark[:1] not in w]
-        for word in set(words).difference(plain):
-            ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-            self[word] = np.array(ids, "<u4").tobytes()
-        for start in range(0, len(plain), 5000):
-            part = plain[start : start + 5000]
-            text = (b" " + mark + b" ").join(part).decode("utf-8", "replace")
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-            ends = np.append(np.flatnonzero(ids == self.tokenizer.token_to_id(self.parted.content)), len(ids))
-            data, begin = ids.tobytes(), 0
-            for word, end in zip(part, ends.tolist(), strict=True):
-                self[word] = data[4 * begin : 4 * end]
-                begin = end + 1
+        """Encode many words in one call; each token's place in the joined text tells the word it is of."""
+        for first in range(0, len(words), 5000):
+            part = words[first : first + 5000]
+            texts = [word.decode("utf-8", "replace") for word in part]
+            found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+            places = np.fromiter((start for start, _ in found.offsets), np.int64, len(found))
+            starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
+            cuts = (4 * np.searchsorted(places, starts)).tolist()
+            data = np.array(found.ids, "<u4").tobytes()
+            for word, begin, end in zip(part, cuts, cuts[1:]):
+                self[word] = data[begin:end]
 
 
 @lru_cache(maxsize=1)
