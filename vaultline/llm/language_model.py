@@ -16,13 +16,13 @@ from vaultline.llm.words import MIX, WordHashes
 from vaultline.session import materialize, scratch_path
 
 #: Bytes of training text per shard of the model.
-SHARD_BYTES = 24_000_000
+SHARD_BYTES = 8_000_000
 #: Texts that a task counts or scores at once.
-BLOCK = 2000
+BLOCK = 1000
 #: Type and number of the values that each kind of file holds per key.
-VALUES = {"words": ("<i8", 1), "pairs": ("<f4", 1), "contexts": ("<f4", 4), "follows": ("<i8", 1)}
+VALUES = {"words": ("<i8", 1), "pairs": ("<f4", 1), "once": ("<f4", 0), "contexts": ("<f4", 4), "follows": ("<i8", 1)}
 START, END = np.uint64(0x5354415254), np.uint64(0x454E44)
-LOW = np.uint64(32)
+LOW, U0 = np.uint64(32), np.uint64(0)
 PACKED = "kind string, shard int, keys binary, counts binary"
 ARROW = pa.schema([("kind", pa.string()), ("shard", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
 
@@ -50,7 +50,16 @@ def _by_shard(kind: str, keys: np.ndarray, counts: np.ndarray, shards: int) -> I
     cuts = np.searchsorted(keys, _edges(shards))
     for shard, (a, b) in enumerate(zip(cuts, np.append(cuts[1:], len(keys)))):
         if a < b:
-            yield kind, shard, keys[a:b].tobytes(), counts[a:b].astype("<i8").tobytes()
+            yield kind, shard, _planes(np.diff(keys[a:b], prepend=U0)), _planes(counts[a:b].astype("<u8"))
+
+
+def _planes(numbers: np.ndarray) -> bytes:
+    """64-bit integers byte by byte, all lowest bytes first: small ones leave long runs of zeros to compress."""
+    return np.ascontiguousarray(numbers, "<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _numbers(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
 def _edges(shards: int) -> np.ndarray:
@@ -65,7 +74,8 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _unpacked(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    return _summed(*(np.frombuffer(b"".join(rows[c]), t) for c, t in (("keys", "<u8"), ("counts", "<i8"))))
+    keys = [np.cumsum(_numbers(data), dtype=np.uint64) for data in rows["keys"]]
+    return _summed(np.concatenate(keys), np.concatenate([_numbers(data) for data in rows["counts"]]).astype(np.int64))
 
 
 def _discounts(seen: np.ndarray) -> np.ndarray:
@@ -81,7 +91,8 @@ def _discounts(seen: np.ndarray) -> np.ndarray:
 class LanguageModel:
     """Where the model's arrays lie, and its totals.
 
-    ``words``: count of each token; ``pairs``: count of each token with its predecessor; ``contexts``: for each
+    ``words``: count of each token; ``pairs``: count of each token with its predecessor; ``once``: the pairs that
+    occur a single time, which need no count and are most of them; ``contexts``: for each
     predecessor the sum of its pairs' counts and how many occur once, twice, more often; ``follows``: number of
     distinct predecessors of each token.  A file holds its sorted keys, then the values.
     """
@@ -105,7 +116,7 @@ class LanguageModel:
             for shard, path in self.files.get(kind, []):
                 data = memory_mapped(self.folder, path)
                 keys = 8 * (len(data) // (8 + width * np.dtype(dtype).itemsize))
-                values = np.frombuffer(data[keys:], dtype).reshape(-1, width)
+                values = np.frombuffer(data[keys:], dtype).reshape(keys // 8, width)
                 opened[kind][shard] = np.frombuffer(data[:keys], "<u8"), values
         return opened
 
@@ -127,6 +138,7 @@ class LanguageModel:
 
         pairs, pair_at = np.unique(_pairs(tokens, sizes), return_inverse=True)
         seen = _look_up(opened["pairs"], self.shards, pairs, "pairs")[:, 0].astype(np.float64)
+        seen += _look_up(opened["once"], self.shards, pairs, "once")[:, 0]
         context = _look_up(opened["contexts"], self.shards, pairs >> LOW << LOW, "contexts").astype(np.float64)
         total = np.maximum(context[:, 0], 1e-300)
         higher = (seen - self.pair_discounts[np.minimum(seen, 3).astype(int)]) / total
@@ -139,16 +151,19 @@ class LanguageModel:
 
 
 def _look_up(files: dict[int, tuple[np.ndarray, np.ndarray]], shards: int, keys: np.ndarray, kind: str) -> np.ndarray:
-    """Values of each key, 0 where it is unknown; ``keys`` ascend, so each array is walked from front to back."""
+    """Values of each key, 0 where it is unknown; ``keys`` ascend, so each array is walked from front to back.
+
+    Of a kind without values, 1 for the keys that are there.
+    """
     dtype, width = VALUES[kind]
-    out = np.zeros((len(keys), width), dtype)
+    out = np.zeros((len(keys), max(width, 1)), dtype)
     cuts = np.append(np.searchsorted(keys, _edges(shards)), len(keys))
     for shard, (known, values) in files.items():
         part = keys[cuts[shard] : cuts[shard + 1]]
-        if len(part):
+        if len(part) and len(known):
             at = np.minimum(np.searchsorted(known, part), len(known) - 1)
             hit = known[at] == part
-            out[cuts[shard] : cuts[shard + 1]][hit] = values[at[hit]]
+            out[cuts[shard] : cuts[shard + 1]][hit] = values[at[hit]] if width else 1
     return out
 
 
@@ -176,15 +191,18 @@ def count_model(texts: DataFrame) -> LanguageModel:
         kind, shard = rows["kind"].iloc[0], int(rows["shard"].iloc[0])
         keys, counts = _unpacked(rows)
         classes = [int((counts == n).sum()) for n in (1, 2, 3, 4)]
-        path = write_file(folder, kind, keys.tobytes(), counts.astype(VALUES[kind][0]).tobytes())
+        kept = counts > 1 if kind == "pairs" else slice(None)
+        path = write_file(folder, kind, keys[kept].tobytes(), counts[kept].astype(VALUES[kind][0]).tobytes())
         out = [[kind, shard, path, len(keys), int(counts.sum()), classes, None, None]]
         if kind == "pairs":
             ends, n = np.unique(keys << LOW, return_counts=True)
-            out[0][-2:] = ends.tobytes(), n.astype("<i8").tobytes()
+            out[0][-2:] = _planes(np.diff(ends, prepend=U0)), _planes(n)
             first = np.flatnonzero(np.append(True, keys[1:] >> LOW != keys[:-1] >> LOW))
             sums = [np.add.reduceat(x.astype("<f8"), first) for x in (counts, counts == 1, counts == 2, counts > 2)]
             path = write_file(folder, "contexts", (keys[first] >> LOW << LOW).tobytes(), np.stack(sums, 1).astype("<f4").tobytes())
             out.append(["contexts", shard, path, len(first), 0, [0] * 4, None, None])
+            path = write_file(folder, "once", keys[counts == 1].tobytes())
+            out.append(["once", shard, path, 0, 0, [0] * 4, None, None])
         return pd.DataFrame(out, columns=names)
 
     names = ["kind", "shard", "path", "distinct", "total", "classes", "keys", "counts"]
@@ -195,7 +213,7 @@ def count_model(texts: DataFrame) -> LanguageModel:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for keys, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                rows = _by_shard("follows", np.frombuffer(keys, "<u8"), np.frombuffer(counts, "<i8"), shards)
+                rows = _by_shard("follows", np.cumsum(_numbers(keys), dtype=np.uint64), _numbers(counts), shards)
                 yield pa.RecordBatch.from_pylist([dict(zip(ARROW.names, r)) for r in rows], ARROW)
 
     followed = stored.where("kind = 'pairs'").select("keys", "counts").mapInArrow(deal, PACKED)
