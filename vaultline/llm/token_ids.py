@@ -34,9 +34,10 @@ class WordTokens(dict):
     def of(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text."""
         split = [text.split() for text in texts]
-        new = list(set().union(*split).difference(self))
-        self._encode(new)
-        ids = [b"".join(map(self.__getitem__, words)) for words in split]
+        found = [list(map(self.get, words)) for words in split]
+        new = {w for words, ids in zip(split, found) if None in ids for w, i in zip(words, ids) if i is None}
+        self._encode(list(new))
+        ids = [b"".join(map(self.__getitem__, words) if None in known else known) for words, known in zip(split, found)]
         full = len(self) > WORDS_KEPT  # words met early are the frequent ones, so those stay
         for word in new:
             if full or len(word) > LONGEST_KEPT:
