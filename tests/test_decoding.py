@@ -1,14 +1,16 @@
+import base64
 import datetime as dt
 import decimal
 import json
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from tests.conftest import feed_df, record
 from vaultline.functions.decimals import decode_decimal
-from vaultline.functions.temporal import decode_temporal
+from vaultline.functions.temporal import decode_temporal, decode_temporal_sql
 from vaultline.operators.envelope import decode_envelope, raw_event_projection, tombstone_filter
-from vaultline.operators.images import route, row_images, type_check
+from vaultline.operators.images import project_attributes, route, row_images, type_check
 from vaultline.operators.staging import stage_new
 from vaultline.retail import RETAIL_MODEL
 
@@ -119,3 +121,30 @@ def test_feed_decoding_on_tables(spark, sf01):
     staged = stage_new(raw)
     assert staged.count() == raw.select("topic", "partition", "offset").distinct().count()
     assert staged.where(F.col("error_msg").isNotNull() & F.col("payload_json").isNotNull()).count() == 0
+
+
+def scaled(number, size, scale):
+    """A scaled decimal as the connector sends it."""
+    return json.dumps({"scale": scale, "value": base64.b64encode(number.to_bytes(size, "big", signed=True)).decode()})
+
+
+def test_scaled_decimals_are_exact(spark):
+    cases = [(6182430191, 5, 8, "61.82430191"), (-1, 8, 0, "-1"), (9999, 16, 2, "99.99"), (-6182430191, 16, 8, "-61.82430191"),
+             (2**63, 9, 0, str(2**63)), (-(2**63), 8, 0, str(-(2**63))), (5, 1, -2, "500")]
+    df = spark.createDataFrame([(scaled(n, size, s), want) for n, size, s, want in cases], "x string, want string")
+    for r in df.select(decode_decimal("x", 38, 8).alias("got"), "want").collect():
+        assert r.got == Decimal(r.want)
+
+
+def test_numbers_keep_their_text_and_one_record_stops_no_other(spark):
+    after = '{"a":4500.00,"b":0.0,"c":123456789012345678,"d":"7 x","e":{"k":1.50},"f":1234567890123456.78,"g":-3}'
+    values = [f'{{"op":"c","after":{after},"source":{{"ts_ms":1}}}}', f'{{"payload":{{"op":"c","after":{after}}}}}',
+              '{"op":"c","after":{"a":1}}{"b":2}']
+    raw = feed_df(spark, [record("s.public.t", i, raw_value=v.encode()) for i, v in enumerate(values)])
+    staged = stage_new(raw, None)
+    assert {r.offset for r in staged.where("error_msg is not null").collect()} == {2}
+    images = row_images(route(staged, ["s.public.t"]))
+    got = project_attributes(images, list("abcdefg")).select(*"abcdefg").collect()
+    assert [tuple(r) for r in got] == [("4500.00", "0.0", "123456789012345678", "7 x", '{"k":1.5}', "1234567890123456.78", "-3")] * 2
+    long = spark.createDataFrame([("12345678901234567890",)], "x string")
+    assert long.selectExpr(decode_temporal_sql("x", "timestamp")).first()[0] is None

@@ -2,10 +2,10 @@
 
 A decimal arrives either as a JSON number or as ``{"scale": s, "value": b}``
 where ``b`` is base64 of a big-endian two's-complement integer.  The bytes are
-read as hex and converted in two 64-bit halves with ``conv``, then combined as
-``decimal(38,0)``; nothing passes through binary floating point.  Up to 15 bytes
-decode exactly (Spark decimals hold 38 digits).  The expressions are generated as
-SQL text and built JVM-side in one call.
+read as hex, extended with their sign to 128 bits and converted in two 64-bit
+halves with ``conv``; the scale is applied to the integer's text.  Nothing passes
+through binary floating point or a division.  The expressions are generated as SQL
+text and built JVM-side in one call.
 """
 
 from __future__ import annotations
@@ -13,22 +13,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SCALED = "struct<scale:int,value:string>"
+_SCALED = "struct<scale:string,value:string>"
 _TWO_64 = "CAST('18446744073709551616' AS DECIMAL(38,0))"
 
 
 def unscaled_sql(b64: str) -> str:
-    """SQL: signed integer from base64 big-endian two's-complement bytes (NULL beyond 15 bytes)."""
+    """SQL: signed integer from base64 big-endian two's-complement bytes (NULL beyond 16 bytes or 38 digits)."""
     h = f"hex(unbase64({b64}))"
-    n = f"length({h})"
-    lo = f"CAST(conv(substring({h}, greatest({n} - 15, 1), 16), 16, 10) AS DECIMAL(38,0))"
-    hi = (f"CASE WHEN {n} > 16 THEN CAST(conv(substring({h}, 1, {n} - 16), 16, 10) AS DECIMAL(38,0)) "
-          f"ELSE CAST(0 AS DECIMAL(38,0)) END")
-    value = f"try_add(try_multiply({hi}, {_TWO_64}), {lo})"
-    span = f"TRY_CAST(pow(2.0, {n} * 4) AS DECIMAL(38,0))"
-    negative = f"CAST(conv(substring({h}, 1, 1), 16, 10) AS INT) >= 8"
-    return (f"CASE WHEN {n} > 0 AND {n} <= 30 THEN "
-            f"CASE WHEN {negative} THEN try_subtract({value}, {span}) ELSE {value} END END")
+    padded = f"lpad({h}, 32, CASE WHEN {h} < '8' THEN '0' ELSE 'F' END)"
+    high = f"CAST(conv(substring({padded}, 1, 16), 16, -10) AS DECIMAL(38,0))"
+    low = f"CAST(conv(substring({padded}, 17, 16), 16, 10) AS DECIMAL(38,0))"
+    return f"CASE WHEN length({h}) BETWEEN 1 AND 32 THEN try_add(try_multiply({high}, {_TWO_64}), {low}) END"
 
 
 def decode_decimal_sql(x: str, precision: int = 18, scale: int = 2) -> str:
@@ -36,8 +31,8 @@ def decode_decimal_sql(x: str, precision: int = 18, scale: int = 2) -> str:
     target = f"DECIMAL({precision},{scale})"
     t = f"trim({x})"
     obj = f"from_json(CASE WHEN startswith({t}, '{{') THEN {t} END, '{_SCALED}')"
-    divisor = f"TRY_CAST(pow(10.0, {obj}.scale) AS DECIMAL(38,0))"
-    from_object = f"TRY_CAST(try_divide({unscaled_sql(obj + '.value')}, {divisor}) AS {target})"
+    digits = f"concat({unscaled_sql(obj + '.value')}, 'E', -CAST({obj}.scale AS INT))"
+    from_object = f"TRY_CAST({digits} AS {target})"
     return f"CASE WHEN startswith({t}, '{{') THEN {from_object} ELSE TRY_CAST({t} AS {target}) END"
 
 

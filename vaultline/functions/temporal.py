@@ -34,7 +34,7 @@ def epoch_sql(x: str, date_like: bool) -> str:
     microseconds; > 1e11 -> milliseconds; > 1e9 -> seconds; else days for dates,
     seconds otherwise.  Non-numeric text gives NULL.  A date-like result is cut to its day.
     """
-    whole = (f"CAST(CASE WHEN {x} RLIKE '{_sql_regex(_NUMBER)}' "
+    whole = (f"TRY_CAST(CASE WHEN {x} RLIKE '{_sql_regex(_NUMBER)}' "
              f"THEN TRY_CAST(trim({x}) AS DECIMAL(38,6)) END AS BIGINT)")
     mag = f"abs({whole})"
     if date_like:

@@ -16,7 +16,7 @@ from vaultline.operators.vault import current_versions, satellite_changes
 from vaultline.operators.vault import satellite_latest as latest
 from vaultline.plans.archive import archive_as_feed, read_archive
 from vaultline.plans.archive import raw_event_archive as append_archive
-from vaultline.plans.vault_load import build_from_feed, change_sets, load_batch, read_vault, row_counts
+from vaultline.plans.vault_load import build_from_feed, change_sets, dead_letters, load_batch, read_vault, row_counts
 from vaultline.retail import RETAIL_MODEL
 from vaultline.session import scratch_path
 
@@ -130,6 +130,15 @@ def vault_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_counts(spark, read_vault(spark, target, M, validity=False), M)
 
 
+def vault_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the whole feed, replay it, and list the records that could not be used, with the reasons."""
+    target = scratch_path(spark, "vault")
+    raw = feed(spark, data_dir)
+    load_batch(spark, raw, M, target, 0, LOAD_TIME)
+    load_batch(spark, raw, M, target, 1, LOAD_TIME)
+    return dead_letters(spark, target, M)
+
+
 def vault_rebuild_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the feed, then rebuild the vault from the archived records."""
     archive = scratch_path(spark, "archive")

@@ -23,7 +23,9 @@ def _envelope_parts(value: Column, key: Column) -> dict[str, Column]:
     """Expressions shared by staging and the archive projection."""
     text = value.cast("string")
     utf8 = F.is_valid_utf8(text)
-    parsed = F.when(utf8, F.try_parse_json(text))
+    # As the only element of a list, so that text after the value is an error and not ignored.
+    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    parsed = F.when(utf8 & single, F.try_parse_json(text))
     is_object = parsed.isNotNull() & text.rlike(r"^\s*\{")
     payload = F.variant_get(parsed, "$.payload", "variant")
     env = F.when(is_object, F.when(payload.isNotNull(), payload).otherwise(parsed))

@@ -43,23 +43,40 @@ def route(staged: DataFrame, topics: Iterable[str]) -> DataFrame:
     )
 
 
+#: A number outside quotes, after whatever precedes it.
+_NUMBER_TOKEN = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
 def row_images(routed: DataFrame) -> DataFrame:
-    """Add ``is_deleted``, ``image_json`` and ``change_ts``; drop records whose image is NULL, absent or ``{}``.
+    """Add ``is_deleted``, ``image_json``, ``image_text`` and ``change_ts``; drop records whose image is NULL, absent or ``{}``.
 
-    ``change_ts`` is the source time (``source_ts_ms`` already falls back to the
-    envelope time) else the broker time, as a zone-free UTC timestamp.
+    ``image_text`` is the image as received with its numbers in quotes, so that reading an attribute as text keeps
+    every digit; it needs ``value_bytes`` and is left out without it.  ``change_ts`` is the source time
+    (``source_ts_ms`` already falls back to the envelope time) else the broker time, as a zone-free UTC timestamp.
     """
-    env = F.from_json("payload_json", "op string, before string, after string")
-    with_env = routed.withColumn("_env", env)
-    is_deleted = F.col("_env.op") == "d"
-    image = F.when(is_deleted, F.col("_env.before")).otherwise(F.col("_env.after"))
+    with_env = routed.withColumn("_env", F.try_parse_json("payload_json"))
+    op = F.try_variant_get("_env", "$.op", "string")
+    is_deleted = F.coalesce(op == "d", F.lit(False))
+
+    def side(before: Column, after: Column) -> Column:
+        return F.when(is_deleted, before).otherwise(after)
+
+    image = F.to_json(side(F.variant_get("_env", "$.before", "variant"), F.variant_get("_env", "$.after", "variant")))
     broker = (F.col("kafka_ts_ms") if "kafka_ts_ms" in routed.columns
               else F.unix_millis(F.col("timestamp")))
+    exact = []
+    if "value_bytes" in routed.columns:
+        quoted = F.regexp_replace(F.col("value_bytes").cast("string"), _NUMBER_TOKEN, '$1"$2"')
+        with_env = with_env.withColumn("_text", F.from_json(
+            quoted, "before string, after string, payload struct<before: string, after: string>"))
+        text = F.when(F.col("_text.payload").isNotNull(), side(F.col("_text.payload.before"), F.col("_text.payload.after")))
+        exact = [text.otherwise(side(F.col("_text.before"), F.col("_text.after"))).alias("image_text")]
     out = with_env.select(
         *[c for c in routed.columns],
-        F.coalesce(F.col("op"), F.col("_env.op")).alias("_op"),
-        F.coalesce(is_deleted, F.lit(False)).alias("is_deleted"),
+        F.coalesce(F.col("op"), op).alias("_op"),
+        is_deleted.alias("is_deleted"),
         image.alias("image_json"),
+        *exact,
         millis_to_ntz(F.coalesce(F.col("source_ts_ms"), broker)).alias("change_ts"),
     )
     out = out.drop("op").withColumnRenamed("_op", "op")
@@ -69,11 +86,23 @@ def row_images(routed: DataFrame) -> DataFrame:
 
 
 def project_attributes(images: DataFrame, fields: Sequence[str], prefix: str = "") -> DataFrame:
-    """Declared fields of each image as raw text (strings as sent, other JSON as its text); absent -> NULL."""
+    """Declared fields of each image as raw text (strings as sent, other JSON as its text); absent -> NULL.
+
+    Numbers keep their digits as received where the image has ``image_text``; a nested value is read from
+    ``image_json``, whose numbers are not in quotes.
+    """
     schema = ", ".join(f"`{f}` string" for f in fields)
-    parsed = F.from_json("image_json", schema)
-    return images.withColumn("_img", parsed).select(
-        *images.columns, *[F.col(f"_img.`{f}`").alias(prefix + f) for f in fields])
+    if "image_text" not in images.columns:
+        parsed = images.withColumn("_img", F.from_json("image_json", schema))
+        values = [F.col(f"_img.`{f}`") for f in fields]
+    else:
+        nested = F.when(F.substring("image_text", 2, 2**31 - 1).rlike(r"[\[{]"), F.col("image_json"))
+        parsed = images.withColumn("_img", F.from_json("image_text", schema)).withColumn("_plain", F.from_json(nested, schema))
+        values = []
+        for f in fields:
+            text = F.col(f"_img.`{f}`")
+            values.append(F.when(F.substring(text, 1, 1).isin("{", "["), F.col(f"_plain.`{f}`")).otherwise(text))
+    return parsed.select(*images.columns, *[v.alias(prefix + f) for v, f in zip(values, fields)])
 
 
 def nested_values(images: DataFrame) -> DataFrame:

@@ -23,12 +23,12 @@ from vaultline.operators.sequence import DEFAULT_BUCKET_SIZE
 from vaultline.operators.staging import stage_new
 from vaultline.operators.vault import all_tables, build_vault, earliest_hub_rows, table_changes, with_validity
 
-STAGING = "staging"
-# What the vault path reads from staged rows, and keeps of each row image: raw key and
-# value bytes stay in staging and are not cached.
+STAGING, QUARANTINE = "staging", "quarantine"
+# What the vault path reads from staged rows, and keeps of each row image.
 ROUTED_COLUMNS = ("topic", "partition", "offset", "kafka_ts_ms", "kafka_ts_us", "payload_json", "op", "source_ts_ms",
-                  "error_msg")
-IMAGE_COLUMNS = ("topic", "partition", "offset", "kafka_ts_us", "op", "is_deleted", "image_json", "change_ts")
+                  "error_msg", "value_bytes")
+IMAGE_COLUMNS = ("topic", "partition", "offset", "kafka_ts_us", "op", "is_deleted", "image_json", "image_text",
+                 "change_ts")
 
 
 def change_sets(staged: DataFrame, model: VaultModel, topics: Iterable[str] | None = None,
@@ -78,10 +78,12 @@ def build_from_feed(raw: DataFrame, model: VaultModel, only: Iterable[str] | Non
     several tables (a hub, links and a satellite).
     """
     names = list(only) if only is not None else all_tables(model)
-    staged = stage_new(raw, None, loaded_at).select(*ROUTED_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     needed = tables_for(model, names)
     if topics is not None:
         needed &= set(topics)
+    # Only the topics that feed the wanted tables are read, deduplicated and decoded.
+    wanted = raw.where(F.col("topic").isin(sorted(needed)))
+    staged = stage_new(wanted, None, loaded_at).select(*ROUTED_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     changes = change_sets(staged, model, sorted(needed))
     return build_vault(changes, model, None, loaded_at, names, by, bucket_size, content_unique)
 
@@ -134,6 +136,7 @@ def load_batch(spark: SparkSession, raw: DataFrame, model: VaultModel, target: s
                bucket_size: int = DEFAULT_BUCKET_SIZE, parallel_writes: int = 8) -> list[str]:
     """Stage one batch of raw records and load its new records into every vault table.
 
+    Images with values that do not fit their declared types go to the ``quarantine`` table with the names of these.
     Every table's slice for ``batch_id`` is overwritten, so rerunning a failed batch
     replaces its partial output.  Returns the names of the tables written.
     """
@@ -150,6 +153,10 @@ def load_batch(spark: SparkSession, raw: DataFrame, model: VaultModel, target: s
     changes = change_sets(staged, model, cached=cached)
     try:
         tables = build_vault(changes, model, prior, loaded_at, None, by, bucket_size)
+        checked = [df for df in cached if "failed_columns" in df.columns]
+        tables[QUARANTINE] = reduce(DataFrame.unionByName, [
+            df.where(~F.col("accepted")).select("topic", "partition", "offset", "image_json", "failed_columns")
+            for df in checked])
 
         def write(item: tuple[str, DataFrame]) -> str:
             name, df = item
@@ -167,6 +174,24 @@ def load_batch(spark: SparkSession, raw: DataFrame, model: VaultModel, target: s
             df.unpersist()
 
 
+def dead_letters(spark: SparkSession, target: str, model: VaultModel) -> DataFrame:
+    """Stored records of modelled topics that loaded nothing because they are damaged, with the reason.
+
+    ``malformed``: key or value does not decode; ``ill_typed``: the values in ``failed_columns`` do not fit their
+    declared types.  ``value_bytes`` is the value as received.
+    """
+    staged = read_table(spark, target, STAGING).where(F.col("topic").isin(list(model.topics())))
+    key = ["topic", "partition", "offset"]
+    malformed = staged.where("error_msg IS NOT NULL").select(
+        *key, F.lit("malformed").alias("reason"), F.array().cast("array<string>").alias("failed_columns"), "value_bytes")
+    rejected = read_table(spark, target, QUARANTINE)
+    if rejected is None:
+        return malformed
+    ill_typed = rejected.join(staged.select(*key, "value_bytes"), key).select(
+        *key, F.lit("ill_typed").alias("reason"), "failed_columns", "value_bytes")
+    return malformed.union(ill_typed)
+
+
 def row_counts(spark: SparkSession, vault: Mapping[str, DataFrame], model: VaultModel) -> DataFrame:
     """One row per vault table with its row count (0 for a table with no rows)."""
     parts = []

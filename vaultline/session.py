@@ -46,12 +46,14 @@ def ensure_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names; a private one only when none is set."""
+    """The shared checkpoint folder the cluster names; in local mode a private one when none is set."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
+            if not sc.master.startswith("local[") and sc.master != "local":
+                raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
             root = tempfile.mkdtemp(prefix="vaultline-ckpt-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
