@@ -16,6 +16,9 @@ from vaultline.llm.quality import quality_model, with_statistics
 from vaultline.llm.toxicity import toxicity_score
 from vaultline.session import materialize
 
+#: Column that tells rows apart while copies are dropped.
+ROW = "_row"
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
@@ -29,13 +32,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of equal texts, keep the document with the largest id."""
-    return _without(docs, exact_duplicates(docs))
+    """Of equal texts, keep the document with the largest id; one without an id only if none has any."""
+    rows = _numbered(docs)
+    marked = exact_duplicates(rows.select(F.struct("doc_id", ROW).alias("key"), "text"), "key")
+    return _without(rows, marked.where(~F.col("kept")).select(f"key.{ROW}"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near-duplicate texts, keep the document with the smallest id."""
-    return _without(docs, near_duplicates(docs))
+    """Of near-duplicate texts, keep the document with the smallest id; one without an id only if none has any."""
+    rows = _numbered(docs)
+    linked = materialize(near_duplicates(rows, ROW).where("n_links > 0").select(ROW, "class_id"), "linked")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)).alias("first")
+    kept = linked.join(rows.select(ROW, "doc_id"), ROW).groupBy("class_id").agg(first).select(f"first.{ROW}")
+    return _without(rows, linked.select(ROW).join(kept, ROW, "left_anti"))
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,10 +52,14 @@ def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return pack(docs)
 
 
-def _without(docs: DataFrame, marked: DataFrame) -> DataFrame:
-    """``docs`` less the rows not kept; their ids are stored first, so that Spark knows their size when it plans."""
-    dropped = materialize(marked.where(~F.col("kept")).select("doc_id"), "dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``ROW``, as ids may repeat or be NULL; stored, so that every reader sees the same numbers."""
+    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``rows`` less those ``dropped``, whose numbers are stored first, so that Spark knows their size when it plans."""
+    return rows.join(materialize(dropped, "dropped"), ROW, "left_anti").drop(ROW)
 
 
 STAGES = [
