@@ -154,3 +154,16 @@ def test_language_model_equals_brute_force(spark):
         assert r.base_score == pytest.approx(sum(math.log10((count[x] + 0.1) / (total + 0.1 * (v + 1))) for x in w))
         assert r.score == pytest.approx(sum(math.log10(chance(c, x)) for c, x in zip(["start", *w], w)), rel=1e-5)
     assert score_texts(docs.limit(0)).count() == 0
+
+
+def test_number_of_shards_does_not_change_the_language_model(spark, monkeypatch):
+    # Made-up words; with 26 shards, a shard would begin amid the pairs that start with w1171957.
+    texts = [" ".join(f"w1171957 x{(i * k) % 50}" for k in range(1, 20)) for i in range(40)]
+    size = -(-sum(map(len, texts)) // 26) * 26
+    texts[0] += " " * (size - sum(map(len, texts)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = []
+    for shards in (1, 26):
+        monkeypatch.setattr("vaultline.llm.language_model.SHARD_BYTES", size // shards)
+        found.append([r.score for r in score_texts(docs).orderBy("doc_id").collect()])
+    assert found[1] == pytest.approx(found[0])

@@ -63,7 +63,8 @@ def _numbers(data: bytes) -> np.ndarray:
 
 
 def _edges(shards: int) -> np.ndarray:
-    return np.array([i * 2**64 // shards for i in range(shards)], np.uint64)
+    """First key of each shard, with a low half of zero: all pairs of a context lie in the shard of its totals."""
+    return np.array([i * 2**64 // shards >> 32 << 32 for i in range(shards)], np.uint64)
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
