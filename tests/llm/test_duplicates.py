@@ -128,6 +128,15 @@ def test_similar_vectors_equal_all_pairs(spark, monkeypatch, tile):
     assert similar_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(i, [1.0, float(i), 0.0]) for i in range(5)] + [(10, [1.0, 2.0]), (11, [1.0, 2.0]), (12, [2.0, 4.1]),
+                                                           (13, [-1.0, 2.0]), (20, [3.0]), (21, [5.0]), (22, [-5.0])]
+    got = {r.vec_id: (r.component_id, r.n_links)
+           for r in similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert [got[i] for i in (10, 11, 12, 13)] == [(10, 2), (10, 2), (10, 2), (13, 0)]
+    assert [got[i] for i in (20, 21, 22)] == [(20, 1), (20, 1), (22, 0)]
+
+
 def test_pruned_products_lose_no_pair():
     rng = np.random.default_rng(5)
     x = rng.normal(size=(200, 32)) * np.linspace(3, 0.1, 32)

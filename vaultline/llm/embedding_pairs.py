@@ -25,16 +25,15 @@ SLACK = 1e-4
 
 def similar_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                     threshold: float = 0.95) -> DataFrame:
-    """Link all vectors whose cosine is ``threshold`` or more.
+    """Link all vectors of equal length whose cosine is ``threshold`` or more.
 
-    Equal vectors stand as one.  The rest are ordered by their first principal component and cut into tiles; every
-    pair of tiles is one comparison, dealt over the cluster.  Inside it, products are summed over the leading axes
-    first; what the remaining axes can add is at most the product of the norms left there, and vectors that cannot
-    reach the threshold any more drop out.
+    Equal vectors stand as one.  Those of a length with at most ``TILE`` vectors are one comparison.  Larger lengths are
+    ordered by their first principal component and cut into tiles; every pair of tiles is one comparison, dealt over
+    the cluster.  Inside it, products are summed over the leading axes first; what the remaining axes can add is at most
+    the product of the norms left there, and vectors that cannot reach the threshold any more drop out.
 
-    Vectors that are NULL, empty, zero, of another length than most, or hold NULL or non-finite components link with
-    nothing.  ``id_col`` must be unique; rows with a NULL id are left out; other columns are ignored; an empty table
-    gives an empty result.
+    Vectors that are NULL, empty, zero, or hold NULL or non-finite components link with nothing.  ``id_col`` must be
+    unique; rows with a NULL id are left out; other columns are ignored; an empty table gives an empty result.
 
     Returns ``<id_col>, n_links`` (other vectors linked directly)``, component_id`` (smallest id reachable by links)
     ``, kept`` (id equals component_id).
@@ -46,13 +45,11 @@ def similar_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str =
         "size(v) > 0 AND forall(v, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('inf'))"
         " AND exists(v, x -> x <> 0)"
     )
-    usual = rows.where(usable).groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    dims = usual["n"] if usual else 0
     unique = materialize(
-        rows.where(usable & (F.size("v") == dims)).groupBy("v").agg(F.min("id").alias("rep"), F.count("*").alias("copies")),
+        rows.where(usable).groupBy("v").agg(F.min("id").alias("rep"), F.count("*").alias("copies")),
         "vectors",
     )
-    found = materialize(_tile_links(unique, dims, threshold), "links")
+    found = materialize(_links(unique, threshold), "links")
     classes = connected_components(found.select("a", "b"))
     per_vector = (
         unique.join(found.groupBy("a").agg(F.sum("links").alias("links")), F.col("rep") == F.col("a"), "left")
@@ -71,16 +68,35 @@ def similar_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str =
 def principal_axes(vectors: DataFrame, dims: int) -> np.ndarray:
     """Orthogonal axes, widest first, fitted on at most ``AXES_SAMPLE`` vectors."""
     sample = vectors.orderBy(F.xxhash64("rep")).limit(AXES_SAMPLE).select("v").collect()
-    x = np.array([r["v"] for r in sample], np.float64).reshape(-1, dims)
+    return _axes(np.array([r["v"] for r in sample], np.float64).reshape(-1, dims))
+
+
+def _axes(x: np.ndarray) -> np.ndarray:
     x = unit(x)
     return np.linalg.eigh(x.T @ x)[1][:, ::-1]
 
 
-def _tile_links(unique: DataFrame, dims: int, threshold: float) -> DataFrame:
-    """Links between different vectors, as rows of ``CELL_SCHEMA``."""
-    count = unique.count()
-    if not count:
-        return unique.sparkSession.createDataFrame([], CELL_SCHEMA)
+def _links(unique: DataFrame, threshold: float) -> DataFrame:
+    """Links between different vectors of one length, as rows of ``CELL_SCHEMA``."""
+    size = F.size("v")
+    many = unique.groupBy(size.alias("n")).count().where(F.col("count") > TILE).collect()
+    found = unique.where(~size.isin([r["n"] for r in many])).groupBy(size).applyInPandas(
+        lambda vectors: _one_length(vectors, threshold), CELL_SCHEMA
+    )
+    for r in many:
+        found = found.unionByName(_tile_links(unique.where(size == r["n"]), r["n"], r["count"], threshold))
+    return found
+
+
+def _one_length(vectors: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """Compare all vectors of a length that fit one tile."""
+    x = np.stack(list(vectors["v"])).astype(np.float64)
+    packed = [vectors["rep"].to_numpy().tobytes(), vectors["copies"].to_numpy().tobytes(), x.tobytes()]
+    return similar_in_cell(pd.DataFrame([packed], columns=["reps", "copies", "vectors"]), _axes(x), threshold)
+
+
+def _tile_links(unique: DataFrame, dims: int, count: int, threshold: float) -> DataFrame:
+    """Links between ``count`` different vectors of length ``dims``, tile by tile."""
     axes = principal_axes(unique, dims)
     tiles = -(-count // TILE)
     placed = unique.mapInArrow(lambda b: _place(b, axes), "rep long, copies long, first double, v binary")
