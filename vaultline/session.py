@@ -9,8 +9,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+#: Folders of the tables that ``materialize`` wrote in this process.
+_WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -65,7 +69,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/vaultline/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, name: str = "stage"):
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Cut lineage: write ``df`` as a table in the shared checkpoint folder and read it back.
 
     Used where a result feeds several branches (for example a rollup ranked twice),
@@ -76,4 +80,13 @@ def materialize(df, name: str = "stage"):
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    stored = spark.read.parquet(path)
+    _WRITTEN[stored] = path
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Remove the table behind a DataFrame that ``materialize`` returned, once nothing reads it any more."""
+    spark = stored.sparkSession
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_WRITTEN.pop(stored))
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
