@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vaultline.llm.embedding_pairs import similar_vectors
 from vaultline.llm.exact_dedup import exact_duplicates
+from vaultline.llm.language_id import identify_languages
 from vaultline.llm.language_model import score_texts
 from vaultline.llm.ngram_join import near_duplicates
 from vaultline.llm.packing import pack
@@ -14,6 +15,7 @@ from vaultline.llm.pieces import piece_digests
 from vaultline.llm.quality import classify_quality
 from vaultline.llm.token_files import round_trip
 from vaultline.llm.toxicity import classify_toxicity
+from vaultline.llm.vector_codes import compress_vectors
 from vaultline.llm.warc import archive_pages
 
 
@@ -76,3 +78,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place, size and checksum of every document's ids, as read back from the token files."""
     return round_trip(_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; a quarter of them is held out."""
+    return identify_languages(_table(spark, data_dir, "documents"), held_out=fold(4) == 2)
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code and error of every embedding."""
+    return compress_vectors(_table(spark, data_dir, "embeddings"))
