@@ -51,6 +51,17 @@ def test_word_by_word_equals_whole_text():
             assert a.tolist() == b.tolist()
 
 
+def test_random_texts_equal_the_library():
+    model = tokenizer_file("piece_bpe_32k.model")
+    library, encoder = sentencepiece.SentencePieceProcessor(model_proto=model), PieceEncoder(model)
+    rng = np.random.default_rng(11)
+    signs = ["▁", " ", "  ", "a", "x", "y", "the", ".", "\n", "\t", "é", "日本", "🎉", "<s>", "\0", "▁▁"]
+    texts = ["".join(signs[k] for k in rng.integers(0, len(signs), rng.integers(1, 9))) for _ in range(20_000)]
+    for text, (ids, starts, ends) in zip(texts, encoder.encode([t.encode() for t in texts])):
+        assert ids.tolist() == library.encode(text)
+        assert ends[-1] == len(text.encode()) and starts.tolist() == [0, *ends[:-1]]
+
+
 def test_character_map_equals_the_library():
     normalizer = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc")
     spec = sentencepiece.sentencepiece_model_pb2.ModelProto.FromString(normalizer.serialized_model_proto())

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -75,9 +76,10 @@ class PieceEncoder:
         self.library = SentencePieceProcessor(model_proto=model)
         spec = sentencepiece_model_pb2.ModelProto.FromString(model)
         self.rules, self.map = spec.normalizer_spec, CharacterMap(spec.normalizer_spec.precompiled_charsmap)
-        self.width = [1 if p.type == p.BYTE else len(p.piece.encode()) for p in spec.pieces]
+        self.width = np.array([1 if p.type == p.BYTE else len(p.piece.encode()) for p in spec.pieces])
         self.known: dict[bytes, tuple[bytes, bytes]] = {}
-        #: Where nothing is rewritten and no piece reaches from a word into the next, words can be encoded one by one.
+        #: Where nothing is rewritten and no piece reaches from a word into the next, words can be encoded one by one, unless
+        #: a text itself holds the sign for a space: pieces may join it to the spaces around it.
         self.by_word = (
             not self.map.units and self.rules.add_dummy_prefix and not self.rules.remove_extra_whitespaces
             and self.rules.escape_whitespaces and not any(re.search("[^▁]▁", p.piece) for p in spec.pieces)
@@ -86,13 +88,17 @@ class PieceEncoder:
 
     def encode(self, texts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Ids of each text's pieces, and the first byte and the byte after the last of what each one stands for."""
-        if not self.by_word:
-            return [self._whole(text) for text in texts]
-        split = [re.findall(b" *[^ ]+| +", b" " + text) if text else [] for text in texts]
+        whole = {i: self._whole(text) for i, text in enumerate(texts) if not self.by_word or SPACE in text}
+        if len(whole) == len(texts):
+            return list(whole.values())
+        split = [re.findall(b" *[^ ]+| +", b" " + t) if t and i not in whole else [] for i, t in enumerate(texts)]
         new = list(set().union(*split).difference(self.known))
         self._learn(new)
         out = []
-        for words in split:
+        for i, words in enumerate(split):
+            if i in whole:
+                out.append(whole[i])
+                continue
             found = [self.known[word] for word in words]
             ids = np.frombuffer(b"".join([f[0] for f in found]), "<i4")
             ends = np.frombuffer(b"".join([f[1] for f in found]), "<i4")
@@ -107,15 +113,16 @@ class PieceEncoder:
 
     def _learn(self, words: list[bytes]) -> None:
         """Encode words that start with a space; the library puts one in front by itself."""
-        encoded = self.library.encode([w[1:].decode("utf-8", "replace") for w in words], num_threads=1)
-        for word, ids in zip(words, encoded):
-            ids = ids or [self.library.piece_to_id("▁")]
-            spaces = len(word) - len(word.lstrip(b" "))
-            ends, at = [], 0
-            for i in ids:
-                at += self.width[i]
-                ends.append(at - 2 * spaces if at > 3 * spaces else at // 3)
-            self.known[word] = np.array(ids, "<i4").tobytes(), np.array(ends, "<i4").tobytes()
+        if not words:
+            return
+        blank = [self.library.piece_to_id("▁")]
+        encoded = [ids or blank for ids in self.library.encode([w[1:].decode("utf-8", "replace") for w in words], num_threads=1)]
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+        counts, starts = np.fromiter(map(len, encoded), np.int64), np.cumsum([0, *map(len, words)])[:-1]
+        _, _, last = self.normalize(b"".join(words))  # with one more space in front
+        ends = last[len(SPACE) - 1 + np.cumsum(self.width[ids])] - np.repeat(starts, counts)
+        ids, ends, cuts = ids.tobytes(), ends.astype(np.int32).tobytes(), [0, *(4 * np.cumsum(counts)).tolist()]
+        self.known.update((w, (ids[i:j], ends[i:j])) for w, i, j in zip(words, cuts, cuts[1:]))
 
     def _whole(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Encode a text in one piece and follow its normalisation step by step."""
@@ -130,18 +137,22 @@ class PieceEncoder:
             at += width
         return np.array(ids, "<i4"), np.array(starts, np.int64), np.array(ends, np.int64)
 
-    def normalize(self, text: bytes) -> tuple[bytes, list[int], list[int]]:
+    def normalize(self, text: bytes) -> tuple[bytes, Sequence[int], Sequence[int]]:
         """The normalised text, and for each of its bytes the span of source bytes that it comes from.
 
         A character that stays as it is maps byte by byte; a rewritten one as a whole.
         """
         space = SPACE if self.rules.escape_whitespaces else b" "
+        if not self.map.units and not self.rules.remove_extra_whitespaces:  # only spaces change
+            front = space if text and self.rules.add_dummy_prefix else b""
+            source = np.repeat(np.arange(len(text)), np.where(np.frombuffer(text, np.uint8) == 32, len(space), 1))
+            none = np.zeros(len(front), np.int64)
+            return front + text.replace(b" ", space), np.append(none, source), np.append(none, source + 1)
         out, first, last = bytearray(), [], []
 
         def put(data: bytes, start: int, end: int, same: bool) -> None:
-            for k in range(len(data)):
-                first.append(start + k if same else start)
-                last.append(start + k + 1 if same else end)
+            first.extend(range(start, end) if same else [start] * len(data))
+            last.extend(range(start + 1, end + 1) if same else [end] * len(data))
             out.extend(data)
 
         trim, after_space = self.rules.remove_extra_whitespaces, True
