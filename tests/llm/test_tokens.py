@@ -1,15 +1,18 @@
 """Token ids, their files, packing and the language model, against the libraries and brute force."""
 
 import math
+import tempfile
 import zlib
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+from vaultline.llm import token_files
 from vaultline.llm.id_coder import decode_blocks, encode_blocks, frequencies
 from vaultline.llm.language_model import score_texts
 from vaultline.llm.packing import bucket_bounds, pack
@@ -83,10 +86,38 @@ def test_range_coder_round_trip(n, kinds, block):
 def test_damaged_file_is_noticed():
     ids = (np.random.default_rng(1).zipf(1.4, 5000) % 900).astype(np.uint32)
     data = bytearray(b"".join(pack_ids(ids, np.array([5000]), np.array([1]))))
-    assert np.array_equal(unpack_ids(memoryview(data))[0], ids)
+    assert np.array_equal(next(unpack_ids(memoryview(data)))[0], ids)
     data[-2000] ^= 1
     with pytest.raises(ValueError):
-        unpack_ids(memoryview(data))
+        list(unpack_ids(memoryview(data)))
+
+
+def test_mixing_beats_frequencies_alone():
+    rng = np.random.default_rng(5)
+    phrases = [rng.integers(0, 5000, 12) for _ in range(300)]
+    ids = np.concatenate([phrases[k] for k in rng.zipf(1.3, 8000) % 300])
+    _, place, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    words, _ = encode_blocks(place, frequencies(counts), 4096)
+    by_frequency = -(counts * np.log2(counts / len(ids))).sum()
+    assert 16 * len(words) < 0.7 * by_frequency
+
+
+def test_a_large_file_takes_little_memory(spark, monkeypatch):
+    """Every segment is coded and freed before the next one."""
+    taken = []
+    monkeypatch.setattr(token_files, "SEGMENT", 20_000)
+    packed = token_files.pack_ids
+    monkeypatch.setattr(token_files, "pack_ids", lambda ids, *rest: taken.append(len(ids)) or packed(ids, *rest))
+    docs = [(i, " ".join(f"word{i * k % 97}" for k in range(200))) for i in range(900)]
+    files, written = [], token_files.new_file
+    monkeypatch.setattr(token_files, "new_file", lambda *a: files.append(written(*a)) or files[-1])
+    rows = pa.record_batch([pa.array([d[0] for d in docs]), pa.array([d[1].encode() for d in docs])], names=["id", "text"])
+    folder = tempfile.mkdtemp(prefix="run-")
+    writer = token_files.file_writer(folder, tokenizer_file("word_bpe_49k.json"), 2)
+    [out] = list(writer(iter([rows.slice(i, 150) for i in range(0, 900, 150)])))
+    assert len(taken) > 10 and max(taken) < 80_000 and sum(taken) == out["n_tokens"][0].as_py()
+    found = list(unpack_ids(memoryview(open(files[0][1], "rb").read())))
+    assert np.concatenate([keys for _, _, keys in found]).tolist() == list(range(900))
 
 
 def test_token_files_round_trip(docs):

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -12,19 +13,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultline.llm.id_coder import checksums, decode_blocks, encode_blocks, frequencies
-from vaultline.llm.shared_files import memory_mapped, write_file
+from vaultline.llm.shared_files import memory_mapped, new_file
 from vaultline.llm.token_ids import tokenizer_file, word_tokens
 from vaultline.session import materialize, scratch_path
 
-MAGIC = b"IDRANGE1"
-#: Bytes of text whose ids go to one file.
-FILE_BYTES = 32_000_000
-#: Most ids in a block; small files have smaller blocks, so that enough of them advance together.
-BLOCK, SIDE_BY_SIDE = 4096, 512
+MAGIC = b"IDRANGE2"
+#: Bytes of text whose ids go to one file, and ids after which a file begins a new segment.
+FILE_BYTES, SEGMENT = 32_000_000, 2_000_000
+#: Most ids in a block; small segments have smaller blocks, so that enough of them advance together.
+BLOCK, SIDE_BY_SIDE = 4096, 2048
 
 
 def pack_ids(ids: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> list[bytes]:
-    """A file's bytes: magic, size of the header, header, and the words of the coded blocks.
+    """A segment's bytes: magic, sizes of header and data, header, and the words of the coded blocks.
 
     The compressed header holds the number of documents, ids, blocks and known ids and the block size; then, each as
     64-bit integers, document keys and sizes, known ids and their frequencies, and each block's words and checksum.
@@ -32,25 +33,66 @@ def pack_ids(ids: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> list[bytes
     block = int(np.clip(len(ids) // SIDE_BY_SIDE, 64, BLOCK))
     known, place, counts = np.unique(ids, return_inverse=True, return_counts=True)
     freq = frequencies(counts)
-    words, used = encode_blocks(place.astype(np.uint32), freq, block)
+    words, used = encode_blocks(place, freq, block)
     numbers = [len(keys), len(ids), len(used), len(known), block], keys, sizes, known, freq, used, checksums(ids, block)
-    header = zlib.compress(np.concatenate(numbers).astype("<i8").tobytes(), 1)
-    return [MAGIC, len(header).to_bytes(8, "little"), header, words.astype("<u4").tobytes()]
-
+    header, data = zlib.compress(np.concatenate(numbers).astype("<i8").tobytes(), 1), words.astype("<u2").tobytes()
+    return [MAGIC, len(header).to_bytes(8, "little"), len(data).to_bytes(8, "little"), header, data]
+
+
+def unpack_ids(data: memoryview) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids, document sizes and document keys of each segment; raises ``ValueError`` where a block is damaged."""
+    while len(data):
+        if bytes(data[:8]) != MAGIC:
+            raise ValueError("not a file of token ids")
+        start = 24 + int.from_bytes(data[8:16], "little")
+        end = start + int.from_bytes(data[16:24], "little")
+        header = np.frombuffer(zlib.decompress(data[24:start]), "<i8")
+        docs, total, blocks, known, block = header[:5].tolist()
+        keys, sizes, ids, freq, used, sums = np.split(header[5:], np.cumsum([docs, docs, known, known, blocks]))
+        out = ids[decode_blocks(np.frombuffer(data[start:end], "<u2"), used, freq, block, total)].astype("<u4")
+        if not np.array_equal(checksums(out, block), sums.astype(np.uint32)):
+            raise ValueError("a block of token ids does not match its checksum")
+        yield out, sizes, keys
+        data = data[end:]
+
+
+def file_writer(folder: str, model: bytes, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that writes its rows of ``id, text`` to one file, a segment at a time, and returns ``part, path, n_tokens``."""
+
+    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Ids, sizes and keys of some documents at a time; a long document is not split."""
+        encoder, parts, sizes, keys, waiting = word_tokens(model), [], [], [], 0
+        close = np.array([end_id], "<u4").tobytes()
+        for batch in batches:
+            for start in range(0, len(batch), 100):
+                encoded = encoder.of(batch.column(1).slice(start, 100).to_pylist())
+                keys.append(batch.column(0).slice(start, 100).to_numpy())
+                sizes += [len(ids) // 4 + 1 for ids in encoded]
+                parts.append(close.join([*encoded, b""]))
+                waiting += len(parts[-1]) // 4
+                if waiting >= SEGMENT:
+                    yield np.frombuffer(b"".join(parts), "<u4"), np.array(sizes), np.concatenate(keys)
+                    parts, sizes, keys, waiting = [], [], [], 0
+        if parts:
+            yield np.frombuffer(b"".join(parts), "<u4"), np.array(sizes), np.concatenate(keys)
 
-def unpack_ids(data: memoryview) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids, document sizes and document keys of a file; raises ``ValueError`` where a block is damaged."""
-    if bytes(data[:8]) != MAGIC:
-        raise ValueError("not a file of token ids")
-    end = 16 + int.from_bytes(data[8:16], "little")
-    header = np.frombuffer(zlib.decompress(data[16:end]), "<i8")
-    docs, total, blocks, known, block = header[:5].tolist()
-    keys, sizes, ids, freq, used, sums = np.split(header[5:], np.cumsum([docs, docs, known, known, blocks]))
-    places = decode_blocks(np.frombuffer(data[end:], "<u4"), used, freq, block, total)
-    out = ids[places].astype("<u4")
-    if not np.array_equal(checksums(out, block), sums.astype(np.uint32)):
-        raise ValueError("a block of token ids does not match its checksum")
-    return out, sizes, keys
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        context, first = TaskContext.get(), next(batches, None)
+        if first is None:
+            return
+        system, path = new_file(folder, "ids")
+        count, part = 0, context.partitionId() if context else 0
+        with system.open_output_stream(path, compression=None) as out:
+            for ids, sizes, keys in segments(chain([first], batches)):
+                count += len(ids)
+                for data in pack_ids(ids, sizes, keys):
+                    out.write(data)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([part], pa.int32()), pa.array([path]), pa.array([count], pa.int64())],
+            names=["part", "path", "n_tokens"],
+        )
+
+    return write
 
 
 def write_token_files(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text",
@@ -67,25 +109,8 @@ def write_token_files(docs: DataFrame, folder: str, id_col: str = "doc_id", text
     )
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, parts, sizes, keys = word_tokens(data), [], [], []
-        close = np.array([end_id], "<u4").tobytes()
-        for batch in batches:
-            keys.append(batch.column(0).to_numpy())
-            for start in range(0, len(batch), 500):
-                encoded = encoder.of(batch.column(1).slice(start, 500).to_pylist())
-                sizes += [len(ids) // 4 + 1 for ids in encoded]
-                parts.append(close.join([*encoded, b""]))
-        if parts:
-            ids = np.frombuffer(b"".join(parts), "<u4")
-            path = write_file(folder, "ids", *pack_ids(ids, np.array(sizes), np.concatenate(keys)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([TaskContext.get().partitionId()], pa.int32()), pa.array([path]), pa.array([len(ids)], pa.int64())],
-                names=["part", "path", "n_tokens"],
-            )
-
     ordered = rows.repartitionByRange(max(1, -(-size // FILE_BYTES)), "id").sortWithinPartitions("id")
-    return materialize(ordered.mapInArrow(write, "part int, path string, n_tokens long"), "files")
+    return materialize(ordered.mapInArrow(file_writer(folder, data, end_id), "part int, path string, n_tokens long"), "files")
 
 
 def read_token_files(files: DataFrame, folder: str) -> DataFrame:
@@ -94,13 +119,14 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, before in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids, sizes, keys = unpack_ids(memory_mapped(folder, path))
-                ends, raw = np.cumsum(sizes), memoryview(ids).cast("B")
-                sums = [zlib.crc32(raw[4 * (e - n) : 4 * e]) for e, n in zip(ends.tolist(), sizes.tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys), pa.array(before + ends - sizes), pa.array(sizes), pa.array(sums, pa.int64())],
-                    names=["id", "start", "n_tokens", "ids_crc32"],
-                )
+                for ids, sizes, keys in unpack_ids(memory_mapped(folder, path)):
+                    ends, raw = np.cumsum(sizes), memoryview(ids).cast("B")
+                    sums = [zlib.crc32(raw[4 * (e - n) : 4 * e]) for e, n in zip(ends.tolist(), sizes.tolist())]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(keys), pa.array(before + ends - sizes), pa.array(sizes), pa.array(sums, pa.int64())],
+                        names=["id", "start", "n_tokens", "ids_crc32"],
+                    )
+                    before += len(ids)
 
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     placed = files.select("path", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)).alias("before"))
