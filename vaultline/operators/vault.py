@@ -168,33 +168,30 @@ def satellite_latest(sat: DataFrame, parent: str) -> DataFrame:
             .select(parent, "source_system_id", "_v.version_no", "_v.offset", "_v.hash_diff", "_v.effective_from"))
 
 
-def _prior(existing: DataFrame | None, batch: DataFrame, parent: str) -> DataFrame | None:
-    if existing is None:
+def _prior(latest: DataFrame | None, parent: str) -> DataFrame | None:
+    if latest is None:
         return None
-    keys = [parent, "source_system_id"]
-    touched = batch.select(*keys).distinct()
-    latest = satellite_latest(existing.join(touched, keys, "left_semi"), parent)
-    return latest.select(*keys, F.col("hash_diff").alias("prior_fingerprint"),
+    return latest.select(parent, "source_system_id", F.col("hash_diff").alias("prior_fingerprint"),
                          F.col("version_no").alias("prior_version_no"),
                          F.col("effective_from").alias("prior_effective_from"))
 
 
-def load_satellite(changes: DataFrame, model: VaultModel, table: SourceTable, existing: DataFrame | None = None,
-                   loaded_at: dt.datetime | None = None, content_unique: bool = False, by: str = "type",
+def load_satellite(changes: DataFrame, model: VaultModel, table: SourceTable, latest: DataFrame | None = None,
+                   history: DataFrame | None = None, loaded_at: dt.datetime | None = None, content_unique: bool = False, by: str = "type",
                    bucket_size: int = DEFAULT_BUCKET_SIZE) -> DataFrame:
     """New type-2 versions of a table's satellite.
 
     A change equal (attributes as received text and delete flag) to the previous
     change of its parent -- in this batch or stored -- adds nothing.  Each other change
-    opens a version that closes the one before.  With ``content_unique`` any content
-    the parent has held before is rejected (A, B, A ends on B).
+    opens a version that closes the one before.  ``latest`` holds each parent's newest stored
+    version (as :func:`satellite_latest` gives it).  With ``content_unique`` any content
+    the parent has held before, here or in the stored ``history``, is rejected (A, B, A ends on B).
     """
     parent = model.parent_id_column(table.parent)
     keys = [parent, "source_system_id"]
     sat = satellite_changes(changes, model, table)
-    prior = _prior(existing, sat, parent)
+    prior = _prior(latest, parent)
     if content_unique:
-        history = existing.select(*keys, "hash_diff") if existing is not None else None
         kept = first_occurrences(sat, keys, "offset", "hash_diff", history).drop("_b")
     else:
         kept = drop_repeats(sat, keys, "offset", "hash_diff", prior, bucket_size)
@@ -233,10 +230,14 @@ def all_tables(model: VaultModel) -> list[str]:
 
 def build_vault(changes: Mapping[str, DataFrame], model: VaultModel, existing: Mapping[str, DataFrame] | None = None,
                 loaded_at: dt.datetime | None = None, only: Iterable[str] | None = None,
-                by: str = "type", bucket_size: int = DEFAULT_BUCKET_SIZE,
-                content_unique: bool = False) -> dict[str, DataFrame]:
-    """New rows for each vault table from per-topic change sets (lazy DataFrames, one plan per table)."""
-    existing = existing or {}
+                by: str = "type", bucket_size: int = DEFAULT_BUCKET_SIZE, content_unique: bool = False,
+                latest: Mapping[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """New rows for each vault table from per-topic change sets (lazy DataFrames, one plan per table).
+
+    ``existing`` holds stored hubs and links, and satellites where content must be unique; ``latest`` holds the newest
+    stored versions of each satellite.
+    """
+    existing, latest = existing or {}, latest or {}
     wanted = set(only) if only is not None else set(all_tables(model))
     jobs: dict[str, Callable[[], DataFrame | None]] = {}
 
@@ -254,8 +255,9 @@ def build_vault(changes: Mapping[str, DataFrame], model: VaultModel, existing: M
 
     def sat_job(table: SourceTable) -> Callable[[], DataFrame | None]:
         def build() -> DataFrame | None:
-            return load_satellite(changes[table.topic], model, table, existing.get(table.satellite.name),
-                                  loaded_at, content_unique, by, bucket_size)
+            name = table.satellite.name
+            return load_satellite(changes[table.topic], model, table, latest.get(name), existing.get(name), loaded_at,
+                                  content_unique, by, bucket_size)
         return build
 
     for hub in model.hubs:

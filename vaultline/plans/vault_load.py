@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from vaultline.model import VaultModel
 from vaultline.operators.images import route, row_images
+from vaultline.operators.latest import has_latest, newest_versions, read_latest, update_latest
 from vaultline.operators.sequence import DEFAULT_BUCKET_SIZE
 from vaultline.operators.staging import stage_new
 from vaultline.operators.vault import all_tables, build_vault, earliest_hub_rows, table_changes, with_validity
+from vaultline.session import path_exists
 
 STAGING, QUARANTINE = "staging", "quarantine"
 # What the vault path reads from staged rows, and keeps of each row image.
@@ -56,6 +58,11 @@ def change_sets(staged: DataFrame, model: VaultModel, topics: Iterable[str] | No
     return {t: c.where("accepted") for t, c in zip(wanted, checked_sets)}
 
 
+def satellite_parents(model: VaultModel) -> dict[str, str]:
+    """Each satellite's parent column."""
+    return {t.satellite.name: model.parent_id_column(t.parent) for t in model.tables}
+
+
 def tables_for(model: VaultModel, names: Iterable[str]) -> set[str]:
     """Topics whose records feed any of the named vault tables."""
     names = set(names)
@@ -88,16 +95,9 @@ def build_from_feed(raw: DataFrame, model: VaultModel, only: Iterable[str] | Non
     return build_vault(changes, model, None, loaded_at, names, by, bucket_size, content_unique)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def read_table(spark: SparkSession, target: str, name: str, before_batch: int | None = None) -> DataFrame | None:
     path = f"{target}/{name}"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
     df = spark.read.option("basePath", path).parquet(path)
     if before_batch is not None:
@@ -106,14 +106,15 @@ def read_table(spark: SparkSession, target: str, name: str, before_batch: int |
 
 
 def read_vault(spark: SparkSession, target: str, model: VaultModel,
-               before_batch: int | None = None, validity: bool = True, settled: bool = True) -> dict[str, DataFrame]:
-    """Stored vault tables; satellites get ``effective_to``/``is_current`` derived from the next version.
+               before_batch: int | None = None, validity: bool = True, settled: bool = True,
+               only: Iterable[str] | None = None) -> dict[str, DataFrame]:
+    """Stored vault tables, or the named ones; satellites get ``effective_to``/``is_current`` derived from the next version.
 
     With ``settled`` each hub key keeps its earliest-seen row; loads read the raw
     slices instead and settle only the keys of their batch.
     """
     out = {}
-    for name in all_tables(model):
+    for name in all_tables(model) if only is None else only:
         df = read_table(spark, target, name, before_batch)
         if df is None:
             continue
@@ -126,19 +127,45 @@ def read_vault(spark: SparkSession, target: str, model: VaultModel,
     return out
 
 
+def read_current(spark: SparkSession, target: str, model: VaultModel, only: Iterable[str]) -> dict[str, DataFrame]:
+    """The named stored tables; satellites hold only the current version of each parent, found by its stored number."""
+    only, latest = list(only), read_latest(spark, target)
+    out = read_vault(spark, target, model, validity=False, only=only)
+    for table in model.tables:
+        name, parent = table.satellite.name, model.parent_id_column(table.parent)
+        if name in out and latest is not None:
+            number = latest.where(F.col("satellite") == name).select(F.col("parent_id").alias(parent), "source_system_id", "version_no")
+            out[name] = out[name].join(number, [parent, "source_system_id", "version_no"]).withColumn("is_current", F.lit(True))
+    return out
+
+
+def _stored_latest(spark: SparkSession, target: str, model: VaultModel, batch_id: int) -> dict[str, DataFrame]:
+    """Newest version of each satellite's parents from before a batch; a vault without that table gets it from its history."""
+    parents = satellite_parents(model)
+    if not has_latest(spark, target):
+        history = {name: df for name in parents if (df := read_table(spark, target, name, batch_id)) is not None}
+        if history:
+            update_latest(spark, target, newest_versions(history, parents), batch_id - 1)
+    latest = read_latest(spark, target, batch_id)
+    return {} if latest is None else {
+        name: latest.where(F.col("satellite") == name).withColumnRenamed("parent_id", parent) for name, parent in parents.items()}
+
+
 def write_slice(df: DataFrame, target: str, name: str, batch_id: int) -> None:
     """Overwrite one batch's slice of a table (idempotent under retries)."""
     df.write.mode("overwrite").parquet(f"{target}/{name}/batch_id={batch_id}")
 
 
 def load_batch(spark: SparkSession, raw: DataFrame, model: VaultModel, target: str, batch_id: int,
-               loaded_at: dt.datetime | None = None, by: str = "type",
-               bucket_size: int = DEFAULT_BUCKET_SIZE, parallel_writes: int = 8) -> list[str]:
+               loaded_at: dt.datetime | None = None, by: str = "type", bucket_size: int = DEFAULT_BUCKET_SIZE,
+               parallel_writes: int = 8, content_unique: bool = False) -> list[str]:
     """Stage one batch of raw records and load its new records into every vault table.
 
     Images with values that do not fit their declared types go to the ``quarantine`` table with the names of these.
     Every table's slice for ``batch_id`` is overwritten, so rerunning a failed batch
-    replaces its partial output.  Returns the names of the tables written.
+    replaces its partial output.  Changes are compared with the stored newest versions, which the batch then updates;
+    the satellites' history is read only with ``content_unique``, which refuses content that a parent held before.
+    Returns the names of the tables written.
     """
     staged_before = read_table(spark, target, STAGING, batch_id)
     new = stage_new(raw, staged_before, loaded_at)
@@ -148,11 +175,20 @@ def load_batch(spark: SparkSession, raw: DataFrame, model: VaultModel, target: s
         # Nothing new (a replay): every table would receive no rows.  A retry of this
         # batch id reads the same earlier staging slices, so it stages nothing either.
         return []
-    prior = read_vault(spark, target, model, batch_id, validity=False, settled=False)
+    parents = satellite_parents(model)
+    keyed = [name for name in all_tables(model) if content_unique or name not in parents]
+    prior = read_vault(spark, target, model, batch_id, validity=False, settled=False, only=keyed)
+    latest = _stored_latest(spark, target, model, batch_id)
+    topics = list(model.topics())
+    if prior:  # all tables exist; only those that this batch's topics feed can grow
+        seen = {r[0] for r in staged.where(F.col("topic").isin(topics)).select("topic").distinct().collect()}
+        topics = [t for t in topics if t in seen]
+        if not topics:
+            return []
     cached: list[DataFrame] = []
-    changes = change_sets(staged, model, cached=cached)
+    changes = change_sets(staged, model, topics, cached)
     try:
-        tables = build_vault(changes, model, prior, loaded_at, None, by, bucket_size)
+        tables = build_vault(changes, model, prior, loaded_at, None, by, bucket_size, content_unique, latest)
         checked = [df for df in cached if "failed_columns" in df.columns]
         tables[QUARANTINE] = reduce(DataFrame.unionByName, [
             df.where(~F.col("accepted")).select("topic", "partition", "offset", "image_json", "failed_columns")
@@ -168,7 +204,10 @@ def load_batch(spark: SparkSession, raw: DataFrame, model: VaultModel, target: s
         # The tables are independent jobs over the same cached change sets; submitting
         # them together keeps the cluster busy instead of running 26 small jobs in turn.
         with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
-            return list(pool.map(write, tables.items()))
+            written = list(pool.map(write, tables.items()))
+        added = {name: spark.read.parquet(f"{target}/{name}/batch_id={batch_id}") for name in parents if name in written}
+        update_latest(spark, target, newest_versions(added, parents), batch_id)
+        return written
     finally:
         for df in cached:
             df.unpersist()

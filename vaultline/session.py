@@ -90,3 +90,9 @@ def discard(stored: DataFrame) -> None:
     spark = stored.sparkSession
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_WRITTEN.pop(stored))
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists in whatever file system its path names."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
