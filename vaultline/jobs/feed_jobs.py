@@ -10,13 +10,13 @@ from vaultline.functions.hashing import hash_key
 from vaultline.jobs.common import LOAD_TIME, feed, images, read, topic_images
 from vaultline.operators import audits as A
 from vaultline.operators.envelope import decode_envelope, raw_event_projection, tombstone_filter
-from vaultline.operators.images import nested_values, project_attributes, resolve_parent_key, route, type_check, \
-    typed_value
+from vaultline.operators.images import (nested_values, project_attributes, resolve_parent_key, route, row_images,
+                                        type_check, typed_value)
 from vaultline.operators.registry import source_id_lookup as lookup
 from vaultline.operators.staging import stage_new
 from vaultline.plans.archive import raw_event_archive as append_archive
 from vaultline.plans.archive import read_archive
-from vaultline.plans.vault_load import STAGING, read_table, write_slice
+from vaultline.plans.vault_load import STAGING, load_batch, read_table, write_slice
 from vaultline.retail import RETAIL_MODEL
 from vaultline.session import scratch_path
 from vaultline.sources.feed import cdc_snapshot_source as snapshot
@@ -105,9 +105,12 @@ def cdc_nested_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdc_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type check of address records: the columns that do not fit and whether the record loads."""
-    table = RETAIL_MODEL.table("user_addresses")
-    checked = type_check(topic_images(spark, data_dir, "user_addresses"), RETAIL_MODEL, table)
+    """Load the address records, rejects set aside, and list for each the columns that do not fit."""
+    table, target = RETAIL_MODEL.table("user_addresses"), scratch_path(spark, "addresses")
+    load_batch(spark, feed(spark, data_dir).where(F.col("topic") == table.topic), RETAIL_MODEL, target, 0, LOAD_TIME,
+               only=[table.parent, table.satellite.name, *(link.name for link in table.links)])
+    staged = read_table(spark, target, STAGING)
+    checked = type_check(row_images(route(staged, [table.topic])), RETAIL_MODEL, table)
     return project_attributes(checked, ["address_external_id"]).select(
         "offset", "address_external_id", "accepted", "failed_columns")
 

@@ -29,9 +29,16 @@ def _one(spark, data_dir, table: str, topics: list[str], content_unique: bool =
                            content_unique=content_unique)[table]
 
 
+def _loaded(spark: SparkSession, data_dir: str, tables: list[str], topic: str) -> dict[str, DataFrame]:
+    """Load one topic's records into the named tables of an empty stored vault, and read these back."""
+    target = scratch_path(spark, "vault")
+    load_batch(spark, feed(spark, data_dir).where(F.col("topic") == topic), M, target, 0, LOAD_TIME, only=tables)
+    return read_vault(spark, target, M, only=tables)
+
+
 def hub_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order hub loaded from order records."""
-    return _one(spark, data_dir, "hub_order", [ORDERS]).drop("first_seen")
+    return _loaded(spark, data_dir, ["hub_order"], ORDERS)["hub_order"].drop("first_seen")
 
 
 def hub_inferred_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +54,9 @@ def link_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def association_link_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order-product link loaded from order-item records."""
-    return _one(spark, data_dir, "link_order_product", ["order_service.public.order_items"])
+    """The order-product link loaded from order-item records, which also add their keys to both hubs."""
+    tables = ["link_order_product", "hub_order", "hub_product"]
+    return _loaded(spark, data_dir, tables, "order_service.public.order_items")["link_order_product"]
 
 
 def satellite_change_detect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +107,9 @@ def link_satellite_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_satellite_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order status log as a satellite of the order hub."""
-    sat = _one(spark, data_dir, "sat_order_status_history", ["order_service.public.order_status_history"])
+    """The order status log as a satellite of the order hub, to which it adds its keys."""
+    name = "sat_order_status_history"
+    sat = _loaded(spark, data_dir, [name, "hub_order"], "order_service.public.order_status_history")[name]
     return sat.select("order_id", "version_no", "offset", "effective_from", "effective_to", "is_current",
                       "old_status", "new_status", "changed_at")
 
@@ -140,11 +149,12 @@ def vault_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vault_rebuild_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the feed, then rebuild the vault from the archived records."""
+    """Archive the feed, then load the archived records into an empty stored vault and count its tables."""
     archive = scratch_path(spark, "archive")
     append_archive(feed(spark, data_dir), archive, LOAD_TIME)
-    rebuilt = build_from_feed(archive_as_feed(read_archive(spark, archive)), M, loaded_at=LOAD_TIME)
-    return row_counts(spark, rebuilt, M)
+    target = scratch_path(spark, "vault")
+    load_batch(spark, archive_as_feed(read_archive(spark, archive)), M, target, 0, LOAD_TIME)
+    return row_counts(spark, read_vault(spark, target, M, validity=False), M)
 
 
 def vault_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:

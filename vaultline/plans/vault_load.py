@@ -95,13 +95,17 @@ def build_from_feed(raw: DataFrame, model: VaultModel, only: Iterable[str] | Non
     return build_vault(changes, model, None, loaded_at, names, by, bucket_size, content_unique)
 
 
-def read_table(spark: SparkSession, target: str, name: str, before_batch: int | None = None) -> DataFrame | None:
+def read_table(spark: SparkSession, target: str, name: str, before_batch: int | None = None,
+               since_batch: int | None = None) -> DataFrame | None:
+    """A stored table, or its rows from before or since a batch; None where it does not exist."""
     path = f"{target}/{name}"
     if not path_exists(spark, path):
         return None
     df = spark.read.option("basePath", path).parquet(path)
     if before_batch is not None:
         df = df.where(F.col("batch_id") < before_batch)
+    if since_batch is not None:
+        df = df.where(F.col("batch_id") >= since_batch)
     return df.drop("batch_id")
 
 
@@ -158,15 +162,17 @@ def write_slice(df: DataFrame, target: str, name: str, batch_id: int) -> None:
 
 def load_batch(spark: SparkSession, raw: DataFrame, model: VaultModel, target: str, batch_id: int,
                loaded_at: dt.datetime | None = None, by: str = "type", bucket_size: int = DEFAULT_BUCKET_SIZE,
-               parallel_writes: int = 8, content_unique: bool = False) -> list[str]:
+               parallel_writes: int = 8, content_unique: bool = False,
+               only: Iterable[str] | None = None) -> list[str]:
     """Stage one batch of raw records and load its new records into every vault table.
 
     Images with values that do not fit their declared types go to the ``quarantine`` table with the names of these.
     Every table's slice for ``batch_id`` is overwritten, so rerunning a failed batch
     replaces its partial output.  Changes are compared with the stored newest versions, which the batch then updates;
     the satellites' history is read only with ``content_unique``, which refuses content that a parent held before.
-    Returns the names of the tables written.
+    ``only`` limits the load to the named tables.  Returns the names of the tables written.
     """
+    wanted = all_tables(model) if only is None else list(only)
     staged_before = read_table(spark, target, STAGING, batch_id)
     new = stage_new(raw, staged_before, loaded_at)
     write_slice(new, target, STAGING, batch_id)
@@ -176,11 +182,12 @@ def load_batch(spark: SparkSession, raw: DataFrame, model: VaultModel, target: s
         # batch id reads the same earlier staging slices, so it stages nothing either.
         return []
     parents = satellite_parents(model)
-    keyed = [name for name in all_tables(model) if content_unique or name not in parents]
+    keyed = [name for name in wanted if content_unique or name not in parents]
     prior = read_vault(spark, target, model, batch_id, validity=False, settled=False, only=keyed)
     latest = _stored_latest(spark, target, model, batch_id)
-    topics = list(model.topics())
-    if prior:  # all tables exist; only those that this batch's topics feed can grow
+    topics = sorted(tables_for(model, wanted))
+    if only is not None or all(path_exists(spark, f"{target}/{name}") for name in wanted):
+        # No table has to be made without rows, so only those that this batch feeds are written.
         seen = {r[0] for r in staged.where(F.col("topic").isin(topics)).select("topic").distinct().collect()}
         topics = [t for t in topics if t in seen]
         if not topics:
@@ -188,7 +195,7 @@ def load_batch(spark: SparkSession, raw: DataFrame, model: VaultModel, target: s
     cached: list[DataFrame] = []
     changes = change_sets(staged, model, topics, cached)
     try:
-        tables = build_vault(changes, model, prior, loaded_at, None, by, bucket_size, content_unique, latest)
+        tables = build_vault(changes, model, prior, loaded_at, wanted, by, bucket_size, content_unique, latest)
         checked = [df for df in cached if "failed_columns" in df.columns]
         tables[QUARANTINE] = reduce(DataFrame.unionByName, [
             df.where(~F.col("accepted")).select("topic", "partition", "offset", "image_json", "failed_columns")
@@ -206,7 +213,8 @@ def load_batch(spark: SparkSession, raw: DataFrame, model: VaultModel, target: s
         with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
             written = list(pool.map(write, tables.items()))
         added = {name: spark.read.parquet(f"{target}/{name}/batch_id={batch_id}") for name in parents if name in written}
-        update_latest(spark, target, newest_versions(added, parents), batch_id)
+        if added:
+            update_latest(spark, target, newest_versions(added, parents), batch_id)
         return written
     finally:
         for df in cached:
