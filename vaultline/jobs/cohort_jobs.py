@@ -21,8 +21,8 @@ def cohort_retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the cohort report as a SQL view and query the cohorts with at least five users."""
-    name = C.register_cohort_view(spark, _orders(spark, data_dir))
+    """Publish the cohort report as a SQL view over the stored orders and query the cohorts with at least five users."""
+    name = C.register_cohort_view(spark, f"parquet.`{data_dir}/shop_orders.parquet`")
     return spark.sql(f"SELECT * FROM {name} WHERE cohort_size >= 5")
 
 

@@ -16,6 +16,7 @@ from vaultline.operators.vault import current_versions, satellite_changes
 from vaultline.operators.vault import satellite_latest as latest
 from vaultline.plans.archive import archive_as_feed, read_archive
 from vaultline.plans.archive import raw_event_archive as append_archive
+from vaultline.plans.order_status import order_status_daily as status_by_day
 from vaultline.plans.vault_load import build_from_feed, change_sets, dead_letters, load_batch, read_vault, row_counts
 from vaultline.retail import RETAIL_MODEL
 from vaultline.session import scratch_path
@@ -91,6 +92,11 @@ def satellite_latest(spark: SparkSession, data_dir: str) -> DataFrame:
         "order_id", "source_system_id", "version_no", "offset", "hash_diff")
 
 
+def order_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and their amount in each status at the end of every day."""
+    return status_by_day(_order_sat(spark, data_dir))
+
+
 def satellite_as_of(spark: SparkSession, data_dir: str, instant: dt.datetime = AS_OF) -> DataFrame:
     """The version valid at ``instant``: started at or before it and not yet superseded."""
     t = F.lit(instant).cast("timestamp_ntz")

@@ -15,22 +15,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RAW_COLUMNS = ("topic", "partition", "offset", "timestamp", "key", "value")
+
+
 def _epoch_ntz() -> Column:
     return F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
 
 
+def is_one_value(text: Column) -> Column:
+    """Whether a text is one JSON value and nothing else.
+
+    The parsers stop after the first value.  As the only element of a list and of an object, whatever follows it breaks one
+    of the two.
+    """
+    in_list = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    in_object = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))) == F.array(F.lit("v"))
+    return F.coalesce(in_list & in_object, F.lit(False))
+
+
 def _envelope_parts(value: Column, key: Column) -> dict[str, Column]:
     """Expressions shared by staging and the archive projection."""
     text = value.cast("string")
     utf8 = F.is_valid_utf8(text)
-    # As the only element of a list, so that text after the value is an error and not ignored.
-    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    parsed = F.when(utf8 & single, F.try_parse_json(text))
+    parsed = F.when(utf8 & is_one_value(text), F.try_parse_json(text))
     is_object = parsed.isNotNull() & text.rlike(r"^\s*\{")
     payload = F.variant_get(parsed, "$.payload", "variant")
     env = F.when(is_object, F.when(payload.isNotNull(), payload).otherwise(parsed))
     key_text = key.cast("string")
-    key_bad = key.isNotNull() & (~F.is_valid_utf8(key_text) | F.try_parse_json(key_text).isNull())
+    key_bad = key.isNotNull() & ~(F.is_valid_utf8(key_text) & is_one_value(key_text))
     source = F.variant_get(env, "$.source", "variant")
     return dict(text=text, utf8=utf8, parsed=parsed, is_object=is_object, env=env, key_bad=key_bad,
                 source=source)

@@ -156,10 +156,38 @@ def cohort_analysis(orders: DataFrame, periods: int = PERIODS, user: str = "user
                       "total_cohort_revenue", "avg_revenue_per_customer")
 
 
-def register_cohort_view(spark: SparkSession, orders: DataFrame, name: str = VIEW_NAME,
+def register_cohort_view(spark: SparkSession, orders: DataFrame | str, name: str = VIEW_NAME,
                          periods: int = PERIODS) -> str:
-    """Publish the report as a temporary view; it re-reads ``orders`` each time it is queried."""
-    cohort_analysis(orders, periods).createOrReplaceTempView(name)
+    """Publish the report as a temporary view over ``orders``: a table's name, ``parquet.`<folder>` ``, or a DataFrame.
+
+    The view is kept as text and worked out anew by each query, so over a table or folder it shows orders that were
+    added later.  Every user of a cohort is active in its first month, so that month's users are the cohort's size.
+    """
+    if isinstance(orders, DataFrame):
+        orders.createOrReplaceTempView(f"{name}_orders")
+        orders = f"{name}_orders"
+    shares = ", ".join(f"CAST((20000 * coalesce(users_{k}, 0) + cohort_size) DIV (2 * cohort_size) * 0.01 AS DECIMAL(10,2)) "
+                       f"AS period_{k}_pct" for k in range(periods))
+    counts = ", ".join(f"sum(users) FILTER (WHERE period = {k}) AS users_{k}" for k in range(periods))
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY VIEW {name} AS
+        WITH monthly AS (
+          SELECT user_external_id AS user, trunc(to_date(order_date), 'month') AS month, sum(total_amount) AS revenue
+          FROM {orders} WHERE user_external_id IS NOT NULL AND order_date IS NOT NULL
+          GROUP BY user_external_id, trunc(to_date(order_date), 'month')),
+        cohorts AS (SELECT user, min(month) AS cohort_month FROM monthly GROUP BY user),
+        active AS (
+          SELECT cohort_month, 12 * (year(month) - year(cohort_month)) + month(month) - month(cohort_month) AS period,
+                 count(*) AS users, sum(revenue) AS revenue
+          FROM monthly JOIN cohorts USING (user) GROUP BY 1, 2),
+        wide AS (
+          SELECT cohort_month, sum(users) FILTER (WHERE period = 0) AS cohort_size, {counts},
+                 CAST(sum(revenue) FILTER (WHERE period < {periods}) AS DECIMAL(38,2)) AS total_cohort_revenue
+          FROM active GROUP BY cohort_month)
+        SELECT cohort_month, cohort_size, {shares}, total_cohort_revenue,
+               CAST(sign(total_cohort_revenue) * ((CAST(abs(total_cohort_revenue) * 200 AS DECIMAL(38,0)) + cohort_size)
+                    DIV (2 * cohort_size)) * 0.01 AS DECIMAL(38,2)) AS avg_revenue_per_customer
+        FROM wide""")
     return name
 
 
