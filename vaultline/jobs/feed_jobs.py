@@ -16,8 +16,9 @@ from vaultline.operators.registry import source_id_lookup as lookup
 from vaultline.operators.staging import stage_new
 from vaultline.plans.archive import raw_event_archive as append_archive
 from vaultline.plans.archive import read_archive
+from vaultline.plans.replica import replica_audit, write_replica
 from vaultline.plans.vault_load import STAGING, load_batch, read_table, write_slice
-from vaultline.retail import RETAIL_MODEL
+from vaultline.retail import EXPORT_TOPICS, RETAIL_MODEL
 from vaultline.session import scratch_path
 from vaultline.sources.feed import cdc_snapshot_source as snapshot
 from vaultline.sources.tables import table_scan as scan
@@ -176,6 +177,14 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.layer_reconciliation(raw, read_table(spark, target, STAGING), archive_table(spark, data_dir))
 
 
+def source_replica_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each exported table that equal, differ from or lack the row rebuilt from the feed, and surplus rebuilt rows."""
+    exported = {name: read(spark, data_dir, name) for name in EXPORT_TOPICS}
+    replica = write_replica(spark, feed(spark, data_dir), EXPORT_TOPICS, {n: df.schema for n, df in exported.items()},
+                            scratch_path(spark, "replica"), LOAD_TIME)
+    return replica_audit(exported, replica)
+
+
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders table read with its declared schema."""
     return scan(spark, data_dir, "shop_orders").select(

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from vaultline.functions.temporal import delayed_flag as delayed
 from vaultline.functions.temporal import processing_minutes as minutes
-from vaultline.jobs.common import BUSINESS_DATE, LOAD_TIME, read, vault
+from vaultline.jobs.common import BUSINESS_DATE, LOAD_TIME, feed, read, vault
 from vaultline.operators import audits as A
 from vaultline.plans import marts as MT
+from vaultline.plans.parcels import parcel_step_times as step_times
 from vaultline.plans.sinks import mart_date_replace as replace_date
 from vaultline.plans.sinks import mart_date_slices, mart_full_refresh
+from vaultline.plans.vault_load import load_batch, read_current
+from vaultline.retail import RETAIL_MODEL
 from vaultline.session import materialize, scratch_path
 
 LOG = logging.getLogger(__name__)
@@ -87,6 +90,14 @@ def purchase_mart_from_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return MT.purchase_mart(lines, LOAD_TIME).drop("loaded_at")
 
 
+def purchase_mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days and SKUs whose purchases differ between the stored vault, deleted lines left out, and the exported tables."""
+    target = scratch_path(spark, "vault")
+    load_batch(spark, feed(spark, data_dir), RETAIL_MODEL, target, 0, LOAD_TIME, only=PURCHASE_TABLES)
+    stored = MT.purchase_lines(read_current(spark, target, RETAIL_MODEL, PURCHASE_TABLES), with_deleted=False)
+    return MT.reconcile_purchases(stored, MT.ordered_lines(read(spark, data_dir, "order_lines"), read(spark, data_dir, "shop_orders")))
+
+
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicate (date, product, supplier) keys of the computed purchase mart."""
     return A.duplicate_key_audit(_purchase_mart(spark, data_dir), PURCHASE_KEY)
@@ -181,3 +192,8 @@ def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         ("shipment_movements", "shipment_external_id", "shipments", "shipment_external_id"),
     ]
     return A.orphan_key_audit([(t[c], ck, t[p], pk, f"{c}.{ck}->{p}.{pk}") for c, ck, p, pk in rels])
+
+
+def parcel_step_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 95th percentile of the hours between parcels' scans, by month, place and kind of both scans."""
+    return step_times(read(spark, data_dir, "shipment_movements"))

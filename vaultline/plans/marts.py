@@ -35,14 +35,20 @@ def _current(vault: Vault, sat: str, parent: str) -> DataFrame:
     return current_versions(vault[sat], parent)
 
 
-def purchase_lines(vault: Vault) -> DataFrame:
-    """Order-product links with their current order date, current item version and current product details."""
+def purchase_lines(vault: Vault, with_deleted: bool = True) -> DataFrame:
+    """Order-product links with their current order date, current item version and current product details.
+
+    Without ``with_deleted``, lines whose order or item has been deleted are left out.
+    """
+    def kept(sat: DataFrame) -> DataFrame:
+        return sat if with_deleted else sat.where("NOT is_deleted")
+
     link = vault["link_order_product"]
     orders = vault["hub_order"].select(F.col("order_id").alias("hub_order_id"), "order_external_id")
     products = vault["hub_product"].select(F.col("product_id").alias("hub_product_id"), "product_sku")
-    order_sat = _current(vault, "sat_order_details", "order_id").select(
+    order_sat = kept(_current(vault, "sat_order_details", "order_id")).select(
         F.col("order_id").alias("hub_order_id"), "order_date")
-    item_sat = _current(vault, "sat_order_item_details", "link_order_product_id").select(
+    item_sat = kept(_current(vault, "sat_order_item_details", "link_order_product_id")).select(
         "link_order_product_id", "quantity", "total_price", "product_name_snapshot",
         "product_category_snapshot", "product_brand_snapshot")
     product_sat = _current(vault, "sat_product_details", "product_id").select(
@@ -87,16 +93,42 @@ def purchase_mart(lines: DataFrame, loaded_at: dt.datetime | None = None) -> Dat
                                 ts.cast("timestamp_ntz").alias("loaded_at"))
 
 
-def purchase_lines_from_sources(order_lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Purchase lines straight from exported tables: the last line per (order, SKU), its order and product."""
+def ordered_lines(order_lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The last exported line per (order, SKU) with its order's date."""
     last = (order_lines.where(F.col("order_external_id").isNotNull() & F.col("product_sku").isNotNull())
             .groupBy("order_external_id", "product_sku")
             .agg(F.max_by(F.struct("quantity", "total_price", "product_name_snapshot", "product_category_snapshot",
                                    "product_brand_snapshot"), F.col("order_item_id")).alias("_l"))
             .select("order_external_id", "product_sku", "_l.*"))
-    o = orders.select("order_external_id", "order_date")
+    return last.join(orders.select("order_external_id", "order_date"), "order_external_id")
+
+
+def purchase_lines_from_sources(order_lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Purchase lines straight from exported tables: the last line per (order, SKU), its order and product."""
     p = products.select("product_sku", "product_name", "category", "brand")
-    return last.join(o, "order_external_id").join(p, "product_sku", "left")
+    return ordered_lines(order_lines, orders).join(p, "product_sku", "left")
+
+
+def reconcile_purchases(vault_lines: DataFrame, source_lines: DataFrame) -> DataFrame:
+    """Days and SKUs whose quantity or amount differs between the vault's lines and the exported ones, or that one side lacks.
+
+    Both sides are summed in one aggregation, so a product in many lines is added up before the shuffle.  NULL values are
+    left out of a sum, which is NULL where nothing else is there; lines without a date form groups of their own.
+    """
+    columns = ["order_date", "product_sku", "quantity", "total_price"]
+    both = (vault_lines.select(*columns, F.lit("vault").alias("side"))
+            .unionByName(source_lines.select(*columns, F.lit("source").alias("side"))))
+
+    def figures(side: str) -> list:
+        mine = F.col("side") == side
+        return [F.count_if(mine).alias(f"{side}_lines"),
+                F.sum(F.when(mine, F.col("quantity"))).cast("decimal(38,0)").alias(f"{side}_qty"),
+                F.sum(F.when(mine, F.col("total_price"))).cast("decimal(38,2)").alias(f"{side}_amount")]
+
+    groups = both.groupBy(F.to_date("order_date").alias("purchase_date"), "product_sku").agg(*figures("vault"), *figures("source"))
+    agrees = (F.col("vault_qty").eqNullSafe(F.col("source_qty")) & F.col("vault_amount").eqNullSafe(F.col("source_amount"))
+              & (F.col("vault_lines") > 0) & (F.col("source_lines") > 0))
+    return groups.where(~agrees).select("purchase_date", "product_sku", "vault_qty", "source_qty", "vault_amount", "source_amount")
 
 
 def shipment_lines(vault: Vault, business_date: dt.date | None = None) -> DataFrame:

@@ -141,3 +141,16 @@ TABLES = (
 )
 
 RETAIL_MODEL = VaultModel(HUBS, LINKS, TABLES, SOURCE_CODES)
+
+#: Exported copies of source tables, with the topics that carry these tables' changes.
+EXPORT_TOPICS = {
+    "app_users": "user_service.public.users",
+    "user_addresses": "user_service.public.user_addresses",
+    "products": "order_service.public.products",
+    "shop_orders": "order_service.public.orders",
+    "order_lines": "order_service.public.order_items",
+    "shipments": "logistics_service.public.shipments",
+    "shipment_movements": "logistics_service.public.shipment_movements",
+    "warehouses": "logistics_service.public.warehouses",
+    "pickup_points": "logistics_service.public.pickup_points",
+}
