@@ -96,13 +96,16 @@ def first_occurrences(changes: DataFrame, keys: Sequence[str], order: str, finge
     """Keep only the first change of each ``(key, fingerprint)``; content seen before is rejected.
 
     ``history`` lists ``keys + fingerprint`` already stored.  This is an aggregation,
-    not a window, so partial aggregation keeps a hot key balanced.
+    not a window, so partial aggregation keeps a hot key balanced.  The stored contents are first narrowed to those
+    that the changes hold too: for a small batch this side is broadcast, and the history is read but not shuffled.
     """
     keys = list(keys)
     firsts = changes.groupBy(*keys, fingerprint).agg(F.min(order).alias("_first"))
     out = changes.join(firsts, [*keys, fingerprint]).where(F.col(order) == F.col("_first")).drop("_first")
     if history is not None:
-        out = out.join(history.select(*keys, fingerprint).distinct(), [*keys, fingerprint], "left_anti")
+        content = [*keys, fingerprint]
+        seen = firsts.select(*content).join(history.select(*content), content).distinct()
+        out = out.join(seen, content, "left_anti")
     return out
 
 

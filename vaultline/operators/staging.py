@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultline.operators.envelope import broker_millis, decode_envelope
@@ -33,26 +33,33 @@ def staging_rows(raw: DataFrame, loaded_at: dt.datetime | None = None) -> DataFr
 
 
 def unstaged(raw: DataFrame, staged: DataFrame | None) -> DataFrame:
-    """Raw records whose key is not yet staged, one per key.
+    """Raw records whose key is not yet staged, one per key, sorted by key.
 
-    Copies of one offset are identical, so any one may be kept.  Against stored
-    staging, only keys at or after each topic partition's lowest offset in this batch
-    are read: the bounds table has one row per topic partition, a size fixed by the
-    broker's configuration rather than by the data, so it is broadcast.
+    Copies of one offset are identical, so any one may be kept.  Stored staging is read only within each topic partition's
+    range of offsets in this batch.  The ranges, one row per topic partition and so bounded by the broker's configuration,
+    are fetched and become literals of the scan's filter: staged files are sorted by key, and their statistics rule out
+    whatever lies before.
     """
-    batch = raw.dropDuplicates(KEY)
+    batch = raw.dropDuplicates(KEY).sortWithinPartitions(*KEY)
     if staged is None:
         return batch
-    bounds = batch.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
-    known = (
-        staged.select(*KEY)
-        .join(F.broadcast(bounds), ["topic", "partition"])
-        .where(F.col("offset").between(F.col("_lo"), F.col("_hi")))
-        .select(*KEY)
-    )
+    ranges = raw.groupBy("topic", "partition").agg(F.min("offset").alias("low"), F.max("offset").alias("high")).collect()
+    if not ranges:
+        return batch
+    known = staged.select(*KEY).where(_any([
+        (F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"]) & F.col("offset").between(r["low"], r["high"])
+        for r in ranges]))
     return batch.join(known, KEY, "left_anti")
 
 
+def _any(conditions: list[Column]) -> Column:
+    """Whether any condition holds, as a balanced tree, so that thousands of them don't nest too deeply."""
+    if len(conditions) == 1:
+        return conditions[0]
+    half = len(conditions) // 2
+    return _any(conditions[:half]) | _any(conditions[half:])
+
+
 def stage_new(raw: DataFrame, staged: DataFrame | None = None, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Staging rows for the records of ``raw`` not already in ``staged``."""
     return staging_rows(unstaged(raw, staged), loaded_at)

@@ -22,8 +22,8 @@ from vaultline.operators.images import route, row_images
 from vaultline.operators.latest import has_latest, newest_versions, read_latest, update_latest
 from vaultline.operators.sequence import DEFAULT_BUCKET_SIZE
 from vaultline.operators.staging import stage_new
-from vaultline.operators.vault import all_tables, build_vault, earliest_hub_rows, table_changes, with_validity
-from vaultline.session import path_exists
+from vaultline.operators.vault import all_tables, build_vault, earliest_hub_rows, satellite_changes, table_changes, with_validity
+from vaultline.session import materialize, path_exists
 
 STAGING, QUARANTINE = "staging", "quarantine"
 # What the vault path reads from staged rows, and keeps of each row image.
@@ -250,3 +250,30 @@ def row_counts(spark: SparkSession, vault: Mapping[str, DataFrame], model: Vault
             parts.append(df.groupBy().agg(F.count(F.lit(1)).alias("row_count"))
                          .select(F.lit(name).alias("table_name"), "row_count"))
     return reduce(DataFrame.unionByName, parts)
+
+
+def satellite_intake(spark: SparkSession, target: str, model: VaultModel) -> DataFrame:
+    """For each satellite of a stored vault: usable changes received, versions kept of them, and parents.
+
+    ``changes`` counts the staged records whose values fit their declared types and whose parent key is complete.
+    """
+    parents = satellite_parents(model)
+    stored = read_vault(spark, target, model, validity=False, only=list(parents))
+    tables = [t for t in model.tables if t.satellite.name in stored]
+    cached: list[DataFrame] = []
+    changes = change_sets(read_table(spark, target, STAGING), model, [t.topic for t in tables], cached)
+    none = F.lit(0).cast("long")
+    rows = []
+    for table in tables:
+        name = table.satellite.name
+        received = satellite_changes(changes[table.topic], model, table).agg(F.count("*").alias("changes"))
+        kept = stored[name].groupBy(parents[name]).agg(F.count("*").alias("n")).agg(
+            F.coalesce(F.sum("n"), none).alias("versions"), F.count("*").alias("parents"))
+        rows += [received.select(F.lit(name).alias("satellite"), "changes", none.alias("versions"), none.alias("parents")),
+                 kept.select(F.lit(name).alias("satellite"), none.alias("changes"), "versions", "parents")]
+    counts = reduce(DataFrame.unionByName, rows).groupBy("satellite").agg(
+        *[F.sum(c).alias(c) for c in ("changes", "versions", "parents")])
+    report = materialize(counts, "satellite-intake")
+    for df in cached:
+        df.unpersist()
+    return report
