@@ -4,10 +4,12 @@ import tempfile
 from pyspark.sql import functions as F
 
 from vaultline.operators.audits import vault_orphan_audit
+from vaultline.operators.staging import staging_rows
 from vaultline.plans import cohorts as C
 from vaultline.plans import marts as MT
 from vaultline.plans.vault_load import build_from_feed, load_batch, read_vault
 from vaultline.retail import RETAIL_MODEL
+from vaultline.sources.tables import CHANGE_FEED_SCHEMA
 
 LOADED = dt.datetime(2026, 1, 2)
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -65,3 +67,13 @@ def test_global_row_index_is_a_permutation(spark):
     stats = idx.agg(F.count("*").alias("n"), F.countDistinct("i").alias("d"), F.min("i").alias("lo"),
                     F.max("i").alias("hi"), F.sum((F.col("i") != F.col("k")).cast("int")).alias("bad")).first()
     assert (stats["n"], stats["d"], stats["lo"], stats["hi"], stats["bad"]) == (50000, 50000, 0, 49999, 0)
+
+
+def _optimized(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_filters_on_decoded_records_do_not_parse_them_again(spark):
+    raw = spark.createDataFrame([], CHANGE_FEED_SCHEMA)
+    usable = staging_rows(raw).where("error_msg IS NULL AND payload_json IS NOT NULL").select("payload_json")
+    assert _optimized(usable).count("parseJson(") == 1
