@@ -4,6 +4,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from vaultline.operators.audits import vault_orphan_audit
+from vaultline.operators.images import route, row_images
 from vaultline.operators.staging import staging_rows
 from vaultline.plans import cohorts as C
 from vaultline.plans import marts as MT
@@ -77,3 +78,9 @@ def test_filters_on_decoded_records_do_not_parse_them_again(spark):
     raw = spark.createDataFrame([], CHANGE_FEED_SCHEMA)
     usable = staging_rows(raw).where("error_msg IS NULL AND payload_json IS NOT NULL").select("payload_json")
     assert _optimized(usable).count("parseJson(") == 1
+
+
+def test_filters_on_row_images_do_not_parse_them_again(spark):
+    staged = staging_rows(spark.createDataFrame([], CHANGE_FEED_SCHEMA))
+    images = row_images(route(staged, RETAIL_MODEL.topics())).select("image_json")
+    assert _optimized(images).count("parseJson(") == 2  # the record, then its payload
