@@ -3,6 +3,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tests.conftest import feed_df, record
 from vaultline.operators.audits import vault_orphan_audit
 from vaultline.operators.images import route, row_images
 from vaultline.operators.staging import staging_rows
@@ -84,3 +85,13 @@ def test_filters_on_row_images_do_not_parse_them_again(spark):
     staged = staging_rows(spark.createDataFrame([], CHANGE_FEED_SCHEMA))
     images = row_images(route(staged, RETAIL_MODEL.topics())).select("image_json")
     assert _optimized(images).count("parseJson(") == 2  # the record, then its payload
+
+
+def test_vault_tables_read_checked_values_and_parse_nothing_again(spark):
+    orders = "order_service.public.orders"
+    raw = feed_df(spark, [record(orders, 1, after={
+        "order_external_id": "0d9b1f4e-0000-4000-8000-000000000001", "user_external_id": "0d9b1f4e-0000-4000-8000-000000000002"})])
+    vault = build_from_feed(raw, RETAIL_MODEL, only=["hub_order", "link_order_user"], topics=[orders])
+    for name, table in vault.items():
+        assert table.count() == 1
+        assert "from_json" not in _plan(table), name
