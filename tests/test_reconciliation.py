@@ -8,7 +8,7 @@ from tests.conftest import feed_df, record
 from tests.oracle import duck, same_rows
 from vaultline.plans import marts as MT
 from vaultline.plans.parcels import PARCEL_STEP_TIMES_SQL, parcel_step_times
-from vaultline.plans.replica import replica_audit, write_replica
+from vaultline.plans.replica import newest_images, replica_audit, write_replica
 from vaultline.plans.vault_load import build_from_feed
 from vaultline.retail import RETAIL_MODEL
 from vaultline.sources.tables import table_scan
@@ -47,6 +47,15 @@ def test_replica_audit_counts(spark):
     assert found == {"things": (4, 1, 2, 1), "unseen": (0, 0, 0, 0)}
 
 
+def test_row_keys_are_parsed_once_for_all_topics(spark):
+    keys = {f"shop.public.t{i}": f"id{i}" for i in range(4)}
+    images = spark.createDataFrame([("shop.public.t1", 0, 1, False, '{"id1":7}', '{"id1":"7"}')],
+                                   "topic string, partition int, offset long, is_deleted boolean, image_json string, image_text string")
+    newest = newest_images(images, keys)
+    assert [(r.topic, r.row_key) for r in newest.collect()] == [("shop.public.t1", "7")]
+    assert newest._jdf.queryExecution().optimizedPlan().toString().count("from_json") <= 2
+
+
 def test_purchases_that_disagree(spark):
     ids = [f"00000000-0000-4000-8000-00000000000{i}" for i in range(5)]
 

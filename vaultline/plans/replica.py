@@ -16,6 +16,7 @@ from pyspark.sql.types import BooleanType, DataType, DateType, DecimalType, Stri
 
 from vaultline.functions.decimals import decode_decimal
 from vaultline.functions.temporal import decode_temporal
+from vaultline.operators.envelope import computed_once
 from vaultline.operators.images import project_attributes, route, row_images
 from vaultline.operators.staging import staging_rows
 from vaultline.session import discard, materialize
@@ -44,7 +45,8 @@ def newest_images(images: DataFrame, keys: Mapping[str, str]) -> DataFrame:
     keyed = project_attributes(images.where(F.col("topic").isin(list(keys))), fields, "_k_")
     row_key = F.coalesce(*[F.when(F.col("topic") == topic, F.col(f"_k_{field}")) for topic, field in keys.items()])
     image = F.struct("is_deleted", "image_json", "image_text")
-    newest = (keyed.withColumn("row_key", row_key).where(F.col("row_key").isNotNull()).groupBy("topic", "row_key")
+    keyed = computed_once(keyed.withColumn("row_key", row_key), "row_key")
+    newest = (keyed.where(F.col("row_key").isNotNull()).groupBy("topic", "row_key")
               .agg(F.max_by(image, F.struct("offset", "partition")).alias("_image")))
     return newest.select("topic", "row_key", "_image.*").where("NOT is_deleted")
 
@@ -57,7 +59,9 @@ def write_replica(spark: SparkSession, raw: DataFrame, topics: Mapping[str, str]
     for all tables.  Absent fields and values that do not decode are NULL.
     """
     keys = {topic: schemas[name].names[0] for name, topic in topics.items()}
-    newest = materialize(newest_images(row_images(route(staging_rows(raw, loaded_at), keys)), keys), "newest-images")
+    # Records are small in their files, so a file split holds many; spread them before they are parsed.
+    spread = raw.where(F.col("topic").isin(list(keys))).repartition("topic", "partition", "offset")
+    newest = materialize(newest_images(row_images(route(staging_rows(spread, loaded_at), keys)), keys), "newest-images")
     tables = {}
     for name, topic in topics.items():
         fields = schemas[name].fields
