@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.conftest import feed_df, record
 from vaultline.functions.decimals import decode_decimal
 from vaultline.functions.temporal import decode_temporal, decode_temporal_sql
-from vaultline.operators.envelope import decode_envelope, raw_event_projection, tombstone_filter
+from vaultline.operators.envelope import decode_envelope, is_one_value, raw_event_projection, tombstone_filter
 from vaultline.operators.images import project_attributes, route, row_images, type_check
 from vaultline.operators.staging import stage_new
 from vaultline.retail import RETAIL_MODEL
@@ -148,3 +148,10 @@ def test_numbers_keep_their_text_and_one_record_stops_no_other(spark):
     assert [tuple(r) for r in got] == [("4500.00", "0.0", "123456789012345678", "7 x", '{"k":1.5}', "1234567890123456.78", "-3")] * 2
     long = spark.createDataFrame([("12345678901234567890",)], "x string")
     assert long.selectExpr(decode_temporal_sql("x", "timestamp")).first()[0] is None
+
+
+def test_only_single_json_values_pass(spark):
+    good = ['{"a":1}', ' {"a":[1]} ', '{"a":"]"}', '"x"']
+    bad = ['{"a":1}]', '{"a":1}],[{"b":2}', '{"a":[1]}]', '{"a":1}}', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1', ""]
+    texts = spark.createDataFrame([(t,) for t in good + bad], "t string")
+    assert {r.t for r in texts.where(is_one_value(F.col("t"))).collect()} == set(good)
