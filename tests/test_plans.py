@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tests.conftest import feed_df, record
 from vaultline.operators.audits import vault_orphan_audit
-from vaultline.operators.images import route, row_images
-from vaultline.operators.staging import staging_rows
+from vaultline.operators.images import nested_values, route, row_images, type_check
+from vaultline.operators.staging import stage_new, staging_rows
 from vaultline.plans import cohorts as C
 from vaultline.plans import marts as MT
 from vaultline.plans.vault_load import build_from_feed, load_batch, read_vault
@@ -95,3 +95,22 @@ def test_vault_tables_read_checked_values_and_parse_nothing_again(spark):
     for name, table in vault.items():
         assert table.count() == 1
         assert "from_json" not in _plan(table), name
+
+
+def test_row_images_of_a_feed_are_parsed_once_and_not_written_for_it(spark):
+    raw = spark.createDataFrame([], CHANGE_FEED_SCHEMA)
+    nested = nested_values(row_images(route(stage_new(raw, parsed=True), RETAIL_MODEL.topics())))
+    plan = _optimized(nested)
+    assert plan.count("parseJson(") == 1
+    assert "from_json" not in plan
+
+
+def test_whole_numbers_fit_integer_columns_however_they_are_written(spark):
+    shipments = "logistics_service.public.shipments"
+    sent = ["3", "3.0", "3e0", "3.5", "3000000000", '"3"']
+    rows = [record(shipments, i, raw_value=f'{{"op":"c","after":{{"package_count":{n}}},"source":{{"ts_ms":1}}}}'.encode())
+            for i, n in enumerate(sent)]
+    for parsed in (False, True):
+        images = row_images(route(stage_new(feed_df(spark, rows), parsed=parsed), [shipments]))
+        checked = type_check(images, RETAIL_MODEL, RETAIL_MODEL.table(shipments)).collect()
+        assert {sent[r.offset] for r in checked if r.accepted} == {"3", "3.0", "3e0"}
